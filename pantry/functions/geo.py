@@ -30,7 +30,9 @@ def haversine_m(lon1, lat1, lon2, lat2, radius: float = EARTH_RADIUS_M) -> Colum
     dlon = F.radians(lon2 - lon1)
     a = (F.pow(F.sin(dlat / 2), 2)
          + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2))
-    return F.lit(2.0 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    root = F.sqrt(a)
+    # ``least`` would skip a NULL argument; the CASE keeps NULL inputs NULL.
+    return F.lit(2.0 * radius) * F.asin(F.when(root > 1.0, F.lit(1.0)).otherwise(root))
 
 
 def whole_miles(metres: str | Column) -> Column:

@@ -1,0 +1,73 @@
+"""Frequent items per group with a mergeable Misra-Gries summary.
+
+A summary keeps at most ``k`` (item, count) counters.  Merging two summaries
+adds their counters and then subtracts the (k+1)-th largest count from all,
+dropping those that reach zero.  Starting from exact counts, every estimate is
+an undercount by at most ``n / (k + 1)`` where ``n`` is the number of items of
+the group, and every item occurring more than ``n / (k + 1)`` times keeps a
+counter (Agarwal et al., "Mergeable Summaries", PODS 2012).
+
+On Spark the summaries are built per partition by ``mapInPandas`` -- each
+Arrow batch is counted exactly and merged into the partition's summary, so
+memory stays bounded by the batch size plus ``k`` counters per group -- and
+then merged per group by ``applyInPandas`` over at most ``partitions * k``
+rows per group.  No full count per (group, item) is ever formed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    values = sorted(counts.values(), reverse=True)
+    cut = values[k]
+    return {item: c - cut for item, c in counts.items() if c > cut}
+
+
+def heavy_hitters(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """Misra-Gries estimates per group: (group, item, est_count).
+
+    ``group`` and ``item`` must be non-NULL; the output keeps at most ``k``
+    items per group, each undercounted by at most n / (k + 1).
+    """
+    in_schema = df.select(group, item).schema
+    group_type = in_schema[group].dataType.simpleString()
+    item_type = in_schema[item].dataType.simpleString()
+    out_schema = f"{group} {group_type}, {item} {item_type}, est_count long"
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            exact = pdf.groupby([group, item], sort=False).size()
+            for (g, it), c in exact.items():
+                s = summaries.setdefault(g, {})
+                s[it] = s.get(it, 0) + int(c)
+            for g in list(summaries):
+                summaries[g] = _prune(summaries[g], k)
+        rows = [(g, it, c) for g, s in summaries.items() for it, c in s.items()]
+        yield pd.DataFrame(rows, columns=[group, item, "est_count"])
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        merged = pdf.groupby(item, sort=False)["est_count"].sum().to_dict()
+        merged = _prune(merged, k)
+        g = pdf[group].iloc[0]
+        return pd.DataFrame([(g, it, c) for it, c in merged.items()], columns=[group, item, "est_count"])
+
+    partial = df.select(group, item).mapInPandas(per_partition, out_schema)
+    return partial.groupBy(group).applyInPandas(per_group, out_schema)
+
+
+def top_heavy_hitters(df: DataFrame, group: str, item: str, k: int, top: int) -> DataFrame:
+    """The ``top`` largest estimates per group, ranked (ties to the smaller item)."""
+    from pantry.operators.ranking import top_n_per_group
+    est = heavy_hitters(df, group, item, k)
+    return top_n_per_group(est, group, [F.col("est_count").desc(), F.col(item).asc()], top, rank_col="rank")

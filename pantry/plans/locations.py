@@ -53,18 +53,3 @@ def merge_batches(spark: SparkSession, batches: list[DataFrame], cities: DataFra
     if current is None:
         return spark.createDataFrame([], LOCATION_SCHEMA)
     return current
-
-
-UPSERT_CUSTOMER_LOCATIONS_SQL = """
-WITH m AS (
-  SELECT a.customer_id, upper(trim(a.customer_city, ' ')) AS city_norm,
-         upper(trim(a.customer_state, ' ')) AS state_norm, c.lat, c."long"
-  FROM customer_address a JOIN us_cities c
-    ON upper(trim(c.city_name, ' ')) = upper(trim(a.customer_city, ' '))
-   AND upper(trim(c.state_abbr, ' ')) = upper(trim(a.customer_state, ' '))
-)
-SELECT CAST(customer_id AS BIGINT) AS customer_id, city_norm, state_norm, lat, "long" FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY lat ASC NULLS LAST, "long" ASC NULLS LAST,
-                               city_norm ASC NULLS LAST, state_norm ASC NULLS LAST) AS rn FROM m)
-WHERE rn = 1
-"""

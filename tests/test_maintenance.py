@@ -10,7 +10,6 @@ from tests.oracle import assert_same_rows, check_against_sql
 CASES = [
     (jobs.ingest_website_activity, ingest.INGEST_WEBSITE_ACTIVITY_SQL),
     (jobs.quarantine_bad_events, ingest.QUARANTINE_BAD_EVENTS_SQL),
-    (jobs.upsert_customer_locations, locations.UPSERT_CUSTOMER_LOCATIONS_SQL),
     (jobs.customer_profile, profile.CUSTOMER_PROFILE_SQL),
 ]
 

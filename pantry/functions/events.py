@@ -1,9 +1,10 @@
 """Extraction of fields from the JSON event payload.
 
-Details are parsed once into a VARIANT with ``try_parse_json``: malformed,
-empty or NULL text gives NULL rather than failing the job.  Keys are matched
-case-sensitively; a JSON number comes back as its digits, a string as its
-content.
+Reports read top-level fields with ``json_tuple``, which parses each payload
+once for all requested keys.  Validation (is it one JSON object?) parses into
+a VARIANT with ``try_parse_json``.  In both, malformed, empty or NULL text
+gives NULL rather than failing the job, keys are matched case-sensitively, and
+a JSON number comes back as its digits, a string as its content.
 """
 
 from __future__ import annotations
@@ -27,3 +28,12 @@ def json_field_text(variant: Column, key: str) -> Column:
 def is_json_object(variant: Column) -> Column:
     """True when the parsed payload is a JSON object."""
     return F.schema_of_variant(variant).startswith("OBJECT")
+
+
+def json_fields(details: str | Column, *keys: str) -> Column:
+    """Top-level fields of a JSON object as text, parsed once (a generator).
+
+    Use in a ``select`` with one alias per key:
+    ``df.select(json_fields("d", "a", "b").alias("a", "b"))``.
+    """
+    return F.json_tuple(col_(details), *keys)

@@ -16,8 +16,9 @@ The winner among candidates is ranked on the unrounded great-circle distance,
 ties to the smaller site id, so the result equals a full comparison.  The work
 per point is bounded by the sites in its neighbourhood, not by the site count,
 the number of rounds by log2(2 / initial side), and the only shuffles are the
-cell-key join and the per-point pick.  Each round's output is checkpointed to
-the shared folder to cut lineage.
+cell-key join and the per-point pick.  The distinct points and each round's
+output are checkpointed to the shared folder, so no round re-runs the plan
+that produced the points and lineage stays short.
 
 Points are de-duplicated by coordinates first: many rows share a place, so the
 search runs once per distinct location and callers join the answer back.
@@ -76,7 +77,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str,
 
     side = _cell_side(n_sites)
     pending = (points.where(F.col("long").isNotNull() & F.col("lat").isNotNull())
-                     .select(F.col("long").alias("p_long"), F.col("lat").alias("p_lat")).distinct())
+                     .select(F.col("long").alias("p_long"), F.col("lat").alias("p_lat")).distinct()
+                     .checkpoint())
     results = []
     while True:
         site_cells = _with_cell(located, side, "s_")

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from pantry.functions.geo import haversine_m, unit_vector
 from pantry.operators.ranking import first_per_group
+from pantry.sources.workdir import shared_dir
 
 # Sites per grid cell aimed at when choosing the cell side.
 _SITES_PER_CELL = 2.0
@@ -65,6 +66,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str,
     """
     site_cols = list(site_cols or [])
     spark = points.sparkSession
+    shared_dir(spark)
     located = sites.where(F.col("long").isNotNull() & F.col("lat").isNotNull()).select(
         F.col(site_id).alias("s_id"), *[F.col(c).alias(f"s_{c}") for c in site_cols],
         F.col("long").alias("s_long"), F.col("lat").alias("s_lat"))

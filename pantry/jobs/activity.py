@@ -84,3 +84,7 @@ def recipe_view_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_recipe_views_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return plan.daily_recipe_views_by_tag(t.website_activity, t.recipe)
+
+
+def daily_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.daily_session_funnel(_log(spark, data_dir))

@@ -76,3 +76,8 @@ def active_preference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return plan.validate_addresses(t.customer_address, t.us_cities)
+
+
+def supplier_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return plan.supplier_coverage_by_state(t.us_cities, t.customer_address, t.customer_data, t.supplier_info)

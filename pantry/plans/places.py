@@ -205,6 +205,30 @@ def supplier_service_areas(nearest: DataFrame) -> DataFrame:
         F.max("miles_from_customer").alias("max_miles"))
 
 
+DEFAULT_COVERAGE_MILES = 250
+
+
+def supplier_coverage_by_state(cities: DataFrame, addresses: DataFrame, customers: DataFrame,
+                               suppliers: DataFrame, max_miles: int = DEFAULT_COVERAGE_MILES) -> DataFrame:
+    """Per state of the customer's location: how well the nearest suppliers cover it.
+
+    For planning new supplier sites: customers with a nearest supplier, how
+    many of them are farther than ``max_miles`` (or have no known distance),
+    and the mean and largest distance.  The state is the customer's typed
+    state of the chosen location, normalized.
+    """
+    nearest = nearest_supplier_all(cities, addresses, customers, suppliers)
+    states = geocode_addresses(addresses, cities).select(
+        "customer_id", normalize_place("customer_state_abbr").alias("state"))
+    miles = F.col("miles_from_customer")
+    return (nearest.join(states, "customer_id").groupBy("state").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(miles.isNull() | (miles > max_miles)).alias("far_customers"),
+        F.round(F.try_divide(F.sum(miles).cast("decimal(38,0)"), F.count(miles).cast("decimal(38,0)")), 6)
+         .cast("double").alias("avg_miles"),
+        F.max(miles).alias("max_miles")))
+
+
 # ----------------------------------------------------------------------------
 # Stores and affected areas
 # ----------------------------------------------------------------------------
@@ -543,3 +567,16 @@ ACTIVE_PREFERENCE_COUNTS_SQL = """
 SELECT CAST(customer_id AS BIGINT) AS customer_id, CAST(count(*) AS BIGINT) AS food_pref_count
 FROM customer_survey WHERE is_active GROUP BY customer_id
 """
+
+SUPPLIER_COVERAGE_BY_STATE_SQL = f"""
+WITH {_NEAREST_CTE},
+report AS (
+  SELECT n.customer_id, upper(trim(g.customer_state_abbr, ' ')) AS state,
+         CAST(round(n.distance_m / 1609) AS BIGINT) AS miles
+  FROM nearest n JOIN geocoded g ON g.customer_id = n.customer_id
+)
+SELECT state, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE miles IS NULL OR miles > 250) AS BIGINT) AS far_customers,
+       round(avg(miles), 6) AS avg_miles, max(miles) AS max_miles
+FROM report GROUP BY state
+"""

@@ -152,7 +152,7 @@ def urgent_orders_by_segment(customer: DataFrame, orders: DataFrame,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each report returns; tests compare the
+# Expected-result SQL (DuckDB) stating what each report returns; tests compare the
 # Spark plans with it over the same tables.
 # ---------------------------------------------------------------------------
 

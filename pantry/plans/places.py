@@ -369,7 +369,7 @@ def affected_customer_nearest_store(cities, addresses, customers, survey, areas=
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  Written the direct way -- including a brute-force
+# Expected-result SQL (DuckDB).  Written the direct way -- including a brute-force
 # customer-by-supplier comparison -- so tests check the Spark plans against an
 # independent formulation over small tables.
 # ---------------------------------------------------------------------------

@@ -113,7 +113,7 @@ __all__ = ["active_preference_counts", "active_preferences", "top_preferences",
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the preference reports.
+# Expected-result SQL (DuckDB) for the preference reports.
 # ---------------------------------------------------------------------------
 
 def _clean_sql(expr: str) -> str:

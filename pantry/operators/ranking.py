@@ -45,14 +45,17 @@ def first_per_group(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:
 
 
 def most_frequent_per_group(df: DataFrame, keys, value: str, count_name: str = "count") -> DataFrame:
-    """Per key, the value with the most rows; ties go to the smallest value.
+    """Per key, the non-NULL value with the most rows; ties go to the smallest value.
 
     Counts are pre-aggregated per (key, value) with a map-side combine; the
     winner per key is then an arg-max aggregate (no sort of the whole group).
+    NULL values are dropped by counting them as zero and filtering the
+    counts, not by filtering the input: a filter on the input would be pushed
+    below shared upstream stages and stop Spark from reusing their shuffle.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    counts = (df.where(F.col(value).isNotNull())
-                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_name)))
+    counts = (df.groupBy(*keys, value).agg(F.count_if(F.col(value).isNotNull()).alias(count_name))
+                .where(F.col(count_name) > 0))
     best = F.min(F.struct((-F.col(count_name)).alias("neg"), F.col(value).alias("v")))
     return (counts.groupBy(*keys).agg(best.alias("__best"))
                   .select(*keys, F.col("__best.v").alias(value),

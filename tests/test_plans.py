@@ -48,3 +48,15 @@ def test_area_filter_reaches_the_scan(spark, small_dir):
 def test_event_dedupe_spreads_on_the_whole_tuple(spark, small_dir):
     plan = _plan(activity.dedupe_events(spark, small_dir))
     assert "hashpartitioning(session_id" in plan and "event_id" in plan
+
+
+@pytest.mark.parametrize("job", [activity.daily_session_report, activity.session_kpi_summary],
+                         ids=["daily_session_report", "session_kpi_summary"])
+def test_log_is_parsed_once(spark, small_dir, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(job(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("json_tuple") == 1
+    assert "ReusedExchange" in plan

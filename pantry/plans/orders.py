@@ -261,3 +261,9 @@ FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey
 WHERE o.o_orderpriority = '1-URGENT'
 GROUP BY c.c_mktsegment
 """
+
+ORDERS_SCAN_SQL = """
+SELECT CAST(o_orderkey AS BIGINT) AS o_orderkey, CAST(o_custkey AS BIGINT) AS o_custkey, o_orderstatus,
+       o_totalprice, o_orderdate, o_orderpriority
+FROM orders
+"""

@@ -580,3 +580,8 @@ SELECT state, CAST(count(*) AS BIGINT) AS customers,
        round(avg(miles), 6) AS avg_miles, max(miles) AS max_miles
 FROM report GROUP BY state
 """
+
+ADDRESS_MATCHES_SQL = f"""
+WITH {_MATCHES_CTE}
+SELECT CAST(customer_id AS BIGINT) AS customer_id, customer_city, customer_state, lat, "long" FROM matches
+"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.plans import places as plan
 from pantry.sources.tables import Tables
+from pantry.sources.workdir import new_output_dir
 
 
 def duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +77,13 @@ def active_preference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every address, write the valid and the quarantined ones, return both."""
     t = Tables(spark, data_dir)
-    return plan.validate_addresses(t.customer_address, t.us_cities)
+    out = new_output_dir(spark, "validate_customer_addresses")
+    valid, bad = os.path.join(out, "valid"), os.path.join(out, "quarantine")
+    plan.publish_address_checks(plan.validate_addresses(t.customer_address, t.us_cities), valid, bad)
+    read = spark.read.schema(plan.ADDRESS_CHECK_SCHEMA)
+    return read.parquet(valid).unionByName(read.parquet(bad))
 
 
 def supplier_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,24 @@ def validate_addresses(addresses: DataFrame, cities: DataFrame) -> DataFrame:
                          F.coalesce("place_rows", F.lit(0)).cast("long").alias("place_rows"))
 
 
+ADDRESS_CHECK_SCHEMA = ("customer_id BIGINT, customer_city STRING, customer_state STRING, city_norm STRING, "
+                        "state_norm STRING, is_valid BOOLEAN, reason STRING, place_rows BIGINT")
+
+
+def publish_address_checks(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
+    """Write valid addresses and, separately, invalid ones with their reason.
+
+    Each write replaces its target, so re-running over the same input leaves
+    both tables unchanged.
+    """
+    checked = checked.persist()
+    try:
+        checked.where(F.col("is_valid")).write.mode("overwrite").parquet(valid_path)
+        checked.where(~F.col("is_valid")).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
+
+
 def geocode_addresses(addresses: DataFrame, cities: DataFrame) -> DataFrame:
     """One location per customer with a known place: the lowest-latitude match.
 

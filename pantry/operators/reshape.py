@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.text import col_
 
 
 def pivot_ranks(df: DataFrame, keys, rank_col: str, measures: dict[str, str], n: int) -> DataFrame:

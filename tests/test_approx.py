@@ -1,6 +1,5 @@
 import math
 
-import duckdb
 import pytest
 
 from pantry.jobs import approx as jobs

@@ -22,9 +22,15 @@ def event_day(ts: str | Column) -> Column:
 
 
 def epoch_second(ts: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00, rounded down (floor)."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col_(ts))
-    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
+    """Whole seconds since 1970-01-01 00:00:00 of the wall-clock value, rounded down.
+
+    Built from the date and the hour, minute and second fields, which Spark
+    reads from a ``timestamp_ntz`` without any time-zone conversion; a
+    difference of two such values never gains or loses a daylight-saving hour.
+    """
+    t = col_(ts)
+    days = F.datediff(F.to_date(t), F.lit(_EPOCH.date())).cast("long")
+    return (days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("long")
 
 
 def second_boundaries_between(start: str | Column, end: str | Column) -> Column:

@@ -39,6 +39,8 @@ from pantry.sources.workdir import shared_dir
 _SITES_PER_CELL = 2.0
 # Relative margin keeping the stopping rule safe against floating-point error.
 _MARGIN = 1e-9
+# Re-estimate the cell side when occupied cells hold this many times the target.
+_CLUSTER_FACTOR = 8.0
 
 
 def _cell_side(n_sites: int) -> float:
@@ -78,6 +80,13 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str,
         return spark.createDataFrame([], out_schema)
 
     side = _cell_side(n_sites)
+    # Sites usually cluster (one country, its cities), so cells hold more than
+    # the uniform estimate.  Sites per cell scale with the side squared on the
+    # sphere's surface; one measured correction keeps candidate lists short.
+    occupied = _with_cell(located, side, "s_").select("s_cx", "s_cy", "s_cz").distinct().count()
+    per_cell = n_sites / max(occupied, 1)
+    if per_cell > _CLUSTER_FACTOR * _SITES_PER_CELL:
+        side = max(1e-4, side * math.sqrt(_SITES_PER_CELL / per_cell))
     pending = (points.where(F.col("long").isNotNull() & F.col("lat").isNotNull())
                      .select(F.col("long").alias("p_long"), F.col("lat").alias("p_lat")).distinct()
                      .checkpoint())

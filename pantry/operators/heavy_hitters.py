@@ -10,12 +10,16 @@ counter (Agarwal et al., "Mergeable Summaries", PODS 2012).
 On Spark the summaries are built per partition by ``mapInPandas`` -- each
 Arrow batch is counted exactly and merged into the partition's summary, so
 memory stays bounded by the batch size plus ``k`` counters per group -- and
-then merged per group by ``applyInPandas`` over at most ``partitions * k``
-rows per group.  No full count per (group, item) is ever formed.
+then merged by ``applyInPandas`` in a two-level tree: first per (group,
+bucket of about sqrt(P) partitions), then per group, so no merge sees more than
+about ``sqrt(P) * k`` counters even with P in the hundreds of thousands.  The
+error bound holds for any merge tree.  No full count per (group, item) is ever
+formed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -56,14 +60,17 @@ def heavy_hitters(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
         rows = [(g, it, c) for g, s in summaries.items() for it, c in s.items()]
         yield pd.DataFrame(rows, columns=[group, item, "est_count"])
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = pdf.groupby(item, sort=False)["est_count"].sum().to_dict()
-        merged = _prune(merged, k)
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        merged = _prune(pdf.groupby(item, sort=False)["est_count"].sum().to_dict(), k)
         g = pdf[group].iloc[0]
         return pd.DataFrame([(g, it, c) for it, c in merged.items()], columns=[group, item, "est_count"])
 
-    partial = df.select(group, item).mapInPandas(per_partition, out_schema)
-    return partial.groupBy(group).applyInPandas(per_group, out_schema)
+    buckets = max(1, math.isqrt(max(df.rdd.getNumPartitions() - 1, 0)) + 1)
+    partial = (df.select(group, item).mapInPandas(per_partition, out_schema)
+                 .withColumn("__bucket", F.pmod(F.spark_partition_id(), F.lit(buckets))))
+    level1 = partial.groupBy(group, "__bucket").applyInPandas(
+        lambda pdf: merge(pdf.drop(columns="__bucket")), out_schema)
+    return level1.groupBy(group).applyInPandas(merge, out_schema)
 
 
 def top_heavy_hitters(df: DataFrame, group: str, item: str, k: int, top: int) -> DataFrame:

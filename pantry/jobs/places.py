@@ -89,3 +89,9 @@ def validate_customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame
 def supplier_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return plan.supplier_coverage_by_state(t.us_cities, t.customer_address, t.customer_data, t.supplier_info)
+
+
+def affected_customer_distances_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return plan.affected_customer_distances_weighted(t.us_cities, t.customer_address, t.customer_data,
+                                                     t.customer_survey)

@@ -367,6 +367,58 @@ def affected_customers_dedup(cities: DataFrame, addresses: DataFrame, customers:
                         *[m.alias(f"__{n}_m") for n, m in metres.items()]))
 
 
+def store_rows(cities: DataFrame, stores: dict[str, tuple[str, str]]) -> dict[str, list[tuple]]:
+    """Every gazetteer row (long, lat) of each store, as stored; a few rows reach the driver."""
+    cond = F.lit(False)
+    for city, state in stores.values():
+        cond = cond | ((F.col("city_name") == city) & (F.col("state_abbr") == state))
+    found: dict[tuple, list] = {}
+    for r in cities.where(cond).select("city_name", "state_abbr", "long", "lat").collect():
+        found.setdefault((r.city_name, r.state_abbr), []).append((r.long, r.lat))
+    return {name: found.get(key, []) for name, key in stores.items()}
+
+
+def affected_customer_distances_weighted(cities: DataFrame, addresses: DataFrame, customers: DataFrame,
+                                         survey: DataFrame, areas: dict[str, list[str]] | None = None,
+                                         stores: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """The affected-customer report with its row multiplication kept as a count.
+
+    Matching address rows against every gazetteer row, and the report's join of
+    matches with themselves, repeat each of a customer's k kept matches k times
+    and once per gazetteer row of each store.  Instead of emitting those copies
+    (k squared rows for one customer), each distinct report row appears once
+    with ``copies``, the number of times the multiplied report holds it.  The
+    per-customer k is a grouped count, so a customer with many matches is
+    never expanded.
+    """
+    stores = stores or DEFAULT_STORES
+    kept = affected_customer_matches(addresses, cities, areas)
+    k = kept.groupBy("customer_id").agg(F.count(F.lit(1)).alias("k"))
+    names = customers.select("customer_id", full_name("first_name", "last_name").alias("customer_name"))
+    prefs = active_preference_counts(survey)
+    rows = kept.join(k, "customer_id").join(names, "customer_id").join(prefs, "customer_id")
+    # Each store contributes one distance column per gazetteer row it has;
+    # every combination is a distinct report row (no rows when a store is missing).
+    points = store_rows(cities, stores)
+    combos = [[]]
+    for name in stores:
+        combos = [c + [(name, p)] for c in combos for p in points[name]]
+    variants = F.array(*[F.struct(*[whole_miles(haversine_m("long", "lat", F.lit(lon).cast("double"),
+                                                             F.lit(lat).cast("double")))
+                                    .alias(f"{name}_store_distance_miles") for name, (lon, lat) in combo])
+                         for combo in combos]) if combos and combos[0] else None
+    if variants is None:
+        return rows.where(F.lit(False)).select(
+            "customer_id", "customer_name", "customer_city", "customer_state", "food_pref_count",
+            *[F.lit(None).cast("long").alias(f"{n}_store_distance_miles") for n in stores],
+            F.lit(0).cast("long").alias("copies"))
+    out_cols = ["customer_id", "customer_name", "customer_city", "customer_state", "food_pref_count"]
+    expanded = rows.select(*out_cols, "k", F.explode(variants).alias("v")).select(
+        *out_cols, *[F.col(f"v.{n}_store_distance_miles") for n in stores], "k")
+    return expanded.groupBy(*out_cols, *[f"{n}_store_distance_miles" for n in stores]).agg(
+        F.sum("k").cast("long").alias("copies"))
+
+
 def affected_customer_distances_dedup(cities, addresses, customers, survey, areas=None,
                                       stores=None) -> DataFrame:
     """The affected-customer report, one row per customer, ordered by name."""
@@ -603,3 +655,32 @@ ADDRESS_MATCHES_SQL = f"""
 WITH {_MATCHES_CTE}
 SELECT CAST(customer_id AS BIGINT) AS customer_id, customer_city, customer_state, lat, "long" FROM matches
 """
+
+AFFECTED_CUSTOMER_DISTANCES_WEIGHTED_SQL = f"""
+WITH kept AS (
+  SELECT a.customer_id, a.customer_city, a.customer_state, c.lat, c."long"
+  FROM customer_address a JOIN us_cities c
+    ON lower(trim(c.city_name, ' ')) = lower(trim(a.customer_city, ' '))
+   AND upper(trim(c.state_abbr, ' ')) = upper(trim(a.customer_state, ' '))
+  WHERE {_AREA_SQL}
+),
+prefs AS (SELECT customer_id, count(*) AS n FROM customer_survey WHERE is_active GROUP BY customer_id),
+chicago AS (SELECT lat, "long" FROM us_cities WHERE city_name = 'CHICAGO' AND state_abbr = 'IL'),
+gary AS (SELECT lat, "long" FROM us_cities WHERE city_name = 'GARY' AND state_abbr = 'IN'),
+multiplied AS (
+  SELECT k1.customer_id, d.first_name || ' ' || d.last_name AS customer_name, k1.customer_city,
+         k1.customer_state, p.n AS food_pref_count,
+         CAST(round({_haversine_sql('k1."long"', 'k1.lat', 'c."long"', 'c.lat')} / 1609) AS BIGINT)
+           AS chicago_store_distance_miles,
+         CAST(round({_haversine_sql('k1."long"', 'k1.lat', 'y."long"', 'y.lat')} / 1609) AS BIGINT)
+           AS gary_store_distance_miles
+  FROM kept k1 JOIN kept k2 ON k2.customer_id = k1.customer_id
+  JOIN customer_data d ON d.customer_id = k1.customer_id
+  JOIN prefs p ON p.customer_id = k1.customer_id
+  CROSS JOIN chicago c CROSS JOIN gary y
+)
+SELECT CAST(customer_id AS BIGINT) AS customer_id, customer_name, customer_city, customer_state,
+       CAST(food_pref_count AS BIGINT) AS food_pref_count, chicago_store_distance_miles,
+       gary_store_distance_miles, CAST(count(*) AS BIGINT) AS copies
+FROM multiplied GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ CASES = [
     (jobs.affected_customer_nearest_store, plan.AFFECTED_CUSTOMER_NEAREST_STORE_SQL, False),
     (jobs.active_preference_counts, plan.ACTIVE_PREFERENCE_COUNTS_SQL, False),
     (jobs.supplier_coverage_by_state, plan.SUPPLIER_COVERAGE_BY_STATE_SQL, False),
+    (jobs.affected_customer_distances_weighted, plan.AFFECTED_CUSTOMER_DISTANCES_WEIGHTED_SQL, False),
 ]
 
 

@@ -16,6 +16,9 @@ Plan notes (see ``explain``):
   the order side is large; when it is small the join is broadcast (AQE decides
   on measured sizes).
 * The three pivots of the original report become one conditional aggregate.
+* The qualifying orders feed three branches (top orders, latest date, lines);
+  they are checkpointed once to the shared folder, so ``orders`` is scanned
+  once rather than three times.
 * Money is summed as ``decimal(18,2)`` so totals are exact to the cent
   regardless of summation order.
 """
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pantry.operators.ranking import top_k, top_n_per_group
 from pantry.operators.reshape import pivot_ranks
+from pantry.sources.workdir import shared_dir
 
 DEFAULT_SEGMENT = "AUTOMOBILE"
 DEFAULT_PRIORITY = "1-URGENT"
@@ -106,7 +110,10 @@ def urgent_order_report_all(customer: DataFrame, orders: DataFrame, lineitem: Da
 
     A customer whose qualifying orders have no lines is absent.
     """
-    urgent = urgent_orders_of_segment(customer, orders, segment, priority)
+    # Three branches read the qualifying orders; materializing them once (a
+    # small fraction of ``orders``) replaces three scans of the whole table.
+    shared_dir(customer.sparkSession)
+    urgent = urgent_orders_of_segment(customer, orders, segment, priority).checkpoint()
     summary = top_orders_summary(top_orders_per_customer(urgent, n))
     latest = last_order_date(urgent)
     parts = top_line_items(urgent_lines(urgent, lineitem), n)

@@ -30,9 +30,10 @@ def test_no_pair_products_or_row_udfs(spark, small_dir, job):
 def test_top_n_is_limited_before_the_shuffle(spark, small_dir):
     plan = _plan(orders.urgent_order_report(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert "EqualTo(o_orderpriority,1-URGENT)" in plan
-    assert "EqualTo(c_mktsegment,AUTOMOBILE)" in plan
     assert "TakeOrderedAndProject" in plan
+    scan = _plan(orders.urgent_orders_of_segment(spark, small_dir))
+    assert "EqualTo(o_orderpriority,1-URGENT)" in scan
+    assert "EqualTo(c_mktsegment,AUTOMOBILE)" in scan
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):

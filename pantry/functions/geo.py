@@ -13,11 +13,6 @@ EARTH_RADIUS_M = 6371008.8
 METRES_PER_MILE = 1609
 
 
-def make_point(lon: str | Column, lat: str | Column) -> Column:
-    """A point as ``struct(long, lat)``, longitude first."""
-    return F.struct(col_(lon).alias("long"), col_(lat).alias("lat"))
-
-
 def haversine_m(lon1, lat1, lon2, lat2, radius: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres on a sphere; NULL if any input is NULL.
 

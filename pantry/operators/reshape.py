@@ -1,4 +1,4 @@
-"""Reshaping operators: rank pivots, ordered lists, metric rows, flattening."""
+"""Reshaping operators: rank pivots, metric rows, flattening, exact mean text."""
 
 from __future__ import annotations
 
@@ -25,15 +25,6 @@ def pivot_ranks(df: DataFrame, keys, rank_col: str, measures: dict[str, str], n:
     return df.groupBy(*keys).agg(*aggs)
 
 
-def ordered_join(df: DataFrame, keys, value: str, order: str, sep: str = ",",
-                 name: str = "joined") -> DataFrame:
-    """Per key, ``value`` as text joined by ``sep`` in ascending ``order``."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    items = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"),
-                                                 F.col(value).cast("string").alias("v"))))
-    return df.groupBy(*keys).agg(F.array_join(F.transform(items, lambda s: s["v"]), sep).alias(name))
-
-
 def metrics_as_rows(df: DataFrame, metrics: Sequence[str], name_col: str = "result_name",
                     value_col: str = "result_value") -> DataFrame:
     """Turn a one-row frame of text measures into (name, value) rows."""

@@ -13,6 +13,7 @@ so a failed merge leaves the previous snapshot intact and a retry is safe.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,13 @@ def merge_locations(current: DataFrame | None, batch: DataFrame, cities: DataFra
 
 def merge_batches(spark: SparkSession, batches: list[DataFrame], cities: DataFrame, table_dir: str) -> DataFrame:
     """Merge batches one by one into snapshots under ``table_dir``; return the last."""
+    # Each call writes its snapshots under a folder of its own; nothing that
+    # exists is replaced.
+    run_dir = os.path.join(table_dir, uuid.uuid4().hex)
     current = None
     for i, batch in enumerate(batches):
-        path = os.path.join(table_dir, f"snapshot={i:06d}")
-        merge_locations(current, batch, cities).write.mode("overwrite").parquet(path)
+        path = os.path.join(run_dir, f"snapshot={i:06d}")
+        merge_locations(current, batch, cities).write.parquet(path)
         current = spark.read.schema(LOCATION_SCHEMA).parquet(path)
     if current is None:
         return spark.createDataFrame([], LOCATION_SCHEMA)

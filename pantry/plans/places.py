@@ -29,6 +29,7 @@ from pantry.functions.geo import haversine_m, whole_miles
 from pantry.functions.text import contains_any_ignore_case, full_name, normalize_place
 from pantry.operators.nearest import nearest_site
 from pantry.operators.ranking import first_per_group
+from pantry.sources.store import append_missing_copies
 
 # Stores the affected-area reports measure from: name -> (city_name, state_abbr).
 DEFAULT_STORES: dict[str, tuple[str, str]] = {"chicago": ("CHICAGO", "IL"), "gary": ("GARY", "IN")}
@@ -104,13 +105,14 @@ ADDRESS_CHECK_SCHEMA = ("customer_id BIGINT, customer_city STRING, customer_stat
 def publish_address_checks(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Write valid addresses and, separately, invalid ones with their reason.
 
-    Each write replaces its target, so re-running over the same input leaves
-    both tables unchanged.
+    Address rows may repeat, so each table receives the copies of each row it
+    lacks; re-running over the same input leaves both tables unchanged and
+    nothing already written is removed.
     """
     checked = checked.persist()
     try:
-        checked.where(F.col("is_valid")).write.mode("overwrite").parquet(valid_path)
-        checked.where(~F.col("is_valid")).write.mode("overwrite").parquet(quarantine_path)
+        append_missing_copies(checked.where(F.col("is_valid")), valid_path, ADDRESS_CHECK_SCHEMA)
+        append_missing_copies(checked.where(~F.col("is_valid")), quarantine_path, ADDRESS_CHECK_SCHEMA)
     finally:
         checked.unpersist()
 

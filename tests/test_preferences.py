@@ -30,6 +30,7 @@ def test_odd_rows_match(spark, data_root, job, sql, ordered):
 
 
 def test_raw_rank_puts_quoted_and_spaced_tags_first(spark):
+    # Survey rows and tags made up for the test.
     survey = spark.createDataFrame([(1, 1, True), (1, 2, True), (1, 3, True), (1, 3, True), (1, 4, None)],
                                    "customer_id long, tag_id long, is_active boolean")
     tags = spark.createDataFrame([(1, "apple"), (2, ' "zesty"'), (3, '"mild" '), (4, "aaa")],

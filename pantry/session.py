@@ -1,9 +1,10 @@
 """Session construction for command-line use and tests.
 
 Library functions never create sessions; they receive one.  This helper only
-collects the settings the reports rely on: a UTC session zone (dates are taken
-from zone-less timestamps, but string output of timestamps is zone-dependent),
-adaptive execution for runtime re-planning, and no web UI.
+collects the settings the reports rely on: a UTC session zone (results do not
+depend on it, but printed timestamps do), adaptive execution for runtime
+re-planning and skew splitting, cleanup of unreferenced checkpoints, and no
+web UI.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Checkpoint files of DataFrames no longer referenced are removed by
+        # Spark itself instead of piling up in the shared folder.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

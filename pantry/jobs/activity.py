@@ -88,3 +88,7 @@ def daily_recipe_views_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.daily_session_funnel(_log(spark, data_dir))
+
+
+def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.ordered_session_funnel(_log(spark, data_dir))

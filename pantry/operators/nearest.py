@@ -113,10 +113,15 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str,
         results.append(done)
         if side > 2.0:
             break
-        pending = pending.join(done.select("p_long", "p_lat"), ["p_long", "p_lat"], "left_anti").checkpoint()
+        pending = pending.join(done.select("p_long", "p_lat"), ["p_long", "p_lat"], "left_anti")
+        side *= 2.0
+        if side > 2.0:
+            # The next round sees every site and resolves all that is left,
+            # so there is nothing to decide on and no need to materialize.
+            continue
+        pending = pending.checkpoint()
         if pending.isEmpty():
             break
-        side *= 2.0
 
     found = results[0]
     for extra in results[1:]:

@@ -64,3 +64,23 @@ def test_odd_rows_match(spark, data_root, job, sql, ordered):
     import os
     odd = os.path.join(data_root, "odd")
     check_against_sql(job(spark, odd), sql, odd, ordered=ordered)
+
+
+def test_ties_and_null_prices(spark):
+    import datetime as dt
+    # Orders made up for the test: equal prices, NULL prices, a customer with only NULLs.
+    customer = spark.createDataFrame([(1, "AUTOMOBILE"), (2, "AUTOMOBILE")], "c_custkey long, c_mktsegment string")
+    t = dt.datetime(2020, 1, 1)
+    orders = spark.createDataFrame([
+        (30, 1, 5.0, t, "1-URGENT"), (20, 1, 5.0, t, "1-URGENT"), (10, 1, None, t, "1-URGENT"),
+        (40, 1, 1.0, t, "1-URGENT"), (50, 2, None, t, "1-URGENT"), (60, 2, None, None, "1-URGENT"),
+    ], "o_orderkey long, o_custkey long, o_totalprice double, o_orderdate timestamp_ntz, o_orderpriority string")
+    top = plan.top_orders_per_customer(plan.urgent_orders_of_segment(customer, orders))
+    ranked = sorted((r.customer_key, r.order_rank, r.order_key) for r in top.collect())
+    assert ranked == [(1, 1, 20), (1, 2, 30), (1, 3, 40), (2, 1, 50), (2, 2, 60)]
+    summary = {r.customer_key: r for r in plan.top_orders_summary(top).collect()}
+    assert summary[1].order_numbers == "20,30,40" and summary[1].total_spent == 11.0
+    assert summary[2].total_spent is None and summary[2].orders == 2
+    latest = {r.customer_key: r.last_order_date for r in
+              plan.last_order_date(plan.urgent_orders_of_segment(customer, orders)).collect()}
+    assert latest == {1: dt.date(2020, 1, 1), 2: dt.date(2020, 1, 1)}

@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 
@@ -15,11 +16,17 @@ def _exact_daily_distinct(sf_dir, column):
         f"WHERE event_timestamp IS NOT NULL GROUP BY 1").fetchall())
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def data_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.mark.parametrize("job,column,name", [
     (jobs.approx_daily_unique_sessions, "session_id", "approx_sessions"),
     (jobs.approx_daily_unique_users, "user_id", "approx_users"),
 ])
-def test_daily_distinct_within_five_percent(spark, sf_dir, job, column, name):
+def test_daily_distinct_within_five_percent(spark, data_dir, job, column, name):
+    sf_dir = data_dir
     exact = _exact_daily_distinct(sf_dir, column)
     got = {r.event_day: r[name] for r in job(spark, sf_dir).collect()}
     assert set(got) == set(exact)
@@ -27,7 +34,8 @@ def test_daily_distinct_within_five_percent(spark, sf_dir, job, column, name):
         assert abs(got[day] - n) <= 0.05 * n, (day, got[day], n)
 
 
-def test_quantiles_within_rank_error(spark, sf_dir):
+def test_quantiles_within_rank_error(spark, data_dir):
+    sf_dir = data_dir
     rows = activity.daily_session_durations(
         spark.read.parquet(f"{sf_dir}/website_activity.parquet")).collect()
     by_day = {}
@@ -47,7 +55,8 @@ def test_quantiles_within_rank_error(spark, sf_dir):
             assert v in values[lo - 1:hi], (day, q, v)
 
 
-def test_heavy_hitters_bounds(spark, sf_dir):
+def test_heavy_hitters_bounds(spark, data_dir):
+    sf_dir = data_dir
     con = duck(sf_dir)
     exact = con.execute(f"""WITH {_EV5}
         SELECT CAST(event_timestamp AS DATE) AS d, recipe_id, count(*) FROM ev

@@ -49,3 +49,12 @@ def test_urgent_report_never_repeats_an_order_and_dates_cover_all_orders(spark,
     assert all(r.last_order_date == latest[r.customer_key] for r in rows)
     dates = [r.last_order_date for r in rows]
     assert dates == sorted(dates, reverse=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_has_every_customer_once(spark, data_root, folder):
+    import os
+    from pantry.jobs import maintenance
+    d = os.path.join(data_root, folder)
+    ids = [r.customer_id for r in maintenance.customer_profile(spark, d).select("customer_id").collect()]
+    assert len(ids) == len(set(ids)) == Tables(spark, d).customer_data.count()

@@ -9,42 +9,50 @@ from pantry.sources.tables import Tables
 
 
 def urgent_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 automobile customers with the newest urgent orders: dates, top orders and lines."""
     t = Tables(spark, data_dir)
     return plan.urgent_order_report(t.customer, t.orders, t.lineitem)
 
 
 def urgent_order_report_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report for every qualifying customer, newest first, no row limit."""
     t = Tables(spark, data_dir)
     return plan.urgent_order_report_full(t.customer, t.orders, t.lineitem)
 
 
 def urgent_orders_of_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of one priority placed by customers of one market segment."""
     t = Tables(spark, data_dir)
     return plan.urgent_orders_of_segment(t.customer, t.orders)
 
 
 def top_urgent_orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's n dearest orders: price descending, NULLs last, then key."""
     t = Tables(spark, data_dir)
     return plan.top_orders_per_customer(plan.urgent_orders_of_segment(t.customer, t.orders))
 
 
 def top_urgent_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: exact total, comma-joined keys in rank order, order count."""
     t = Tables(spark, data_dir)
     return plan.top_orders_summary(
         plan.top_orders_per_customer(plan.urgent_orders_of_segment(t.customer, t.orders)))
 
 
 def last_urgent_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest order date per customer over all of the customer's orders."""
     t = Tables(spark, data_dir)
     return plan.last_order_date(plan.urgent_orders_of_segment(t.customer, t.orders))
 
 
 def top_urgent_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the n dearest lines side by side (part, quantity, price)."""
     t = Tables(spark, data_dir)
     urgent = plan.urgent_orders_of_segment(t.customer, t.orders)
     return plan.top_line_items(plan.urgent_lines(urgent, t.lineitem))
 
 
 def urgent_orders_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume of one priority's orders per market segment (NULL is a segment)."""
     t = Tables(spark, data_dir)
     return plan.urgent_orders_by_segment(t.customer, t.orders)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pantry.llm.rows import map_texts
 
 #: Documents the scorer is fitted on, at most about.
-SAMPLE = 8_000
+SAMPLE = 4_000
 BUCKETS = 4_096
 SENTENCE = re.compile(rb"[.!?\n]+")
 _PROSE_MARKS = b".,;:'\"-()?"
@@ -37,6 +37,9 @@ def _byte_kinds() -> np.ndarray:
 
 
 _KINDS = _byte_kinds()
+_ODD_ENDS = bytes(b for b in range(33, 127) if _KINDS[b] in (8, 9, 11))
+#: Bucket of every run of four kinds.
+_HASHED = np.arange(12 ** 4) * 2_654_435_761 % 4_294_967_291 % BUCKETS
 
 
 def traits(data: bytes) -> np.ndarray:
@@ -50,15 +53,17 @@ def traits(data: bytes) -> np.ndarray:
         kinds[11] / size,                                                  # symbols that prose lacks
         kinds[2] / letters,                                                # capitals
         sum(map(bytes.__eq__, words, words[1:])) / n,                      # a word said twice in a row
-        1 - len(set(words)) / n if n >= 40 else 0.0,                       # words said before
+        1 - len(set(words)) / n if n >= 40 else np.nan,                    # words said before
         kinds[9] / n,                                                      # column bars
         kinds[8] / n,                                                      # exclamation marks
-        1 - len(set(sentences)) / len(sentences) if len(sentences) > 3 else 0.0,  # sentences said before
+        1 - len(set(sentences)) / len(sentences) if len(sentences) > 3 else np.nan,  # sentences said before
+        sum(w[-1] in _ODD_ENDS for w in words) / n,                        # words that end oddly
     ])
 
 
-#: Per trait: at most this is good, at least that is bad; between them no vote.
-LIMITS = np.array([[.002, .02], [.12, .30], [.01, .08], [.55, .80], [.01, .08], [.02, .15], [.10, .40]])
+#: Per trait: at most this is good, at least that is bad; between them, or where a
+#: text is too short to tell, there is no vote.
+LIMITS = np.array([[.01, .05], [.15, .40], [.05, .20], [.45, .70], [.02, .10], [.05, .30], [.30, .60], [.05, .20]])
 
 
 def votes(values: np.ndarray) -> np.ndarray:
@@ -73,17 +78,16 @@ def pattern(text: str) -> int:
 
 def label_patterns(patterns: np.ndarray, counts: np.ndarray, rounds: int = 60) -> np.ndarray:
     """Probability of good quality for each pattern, by expectation-maximisation over
-    how often each labeller gives each vote to good and to bad documents."""
+    how often each labeller that votes calls good and bad documents bad."""
     cast = patterns[:, None] // 3 ** np.arange(len(LIMITS)) % 3
-    good = np.where((cast == 0).any(1), 0.2, 0.9)
-    one_hot = np.eye(3)[cast]
+    bad, voted = (cast == 0).astype(float), cast != 1
+    good = np.where(bad.any(1), 0.05, 0.95)
     for _ in range(rounds):
         chance = []
         for belief in (1 - good, good):
             weight = belief * counts
-            given = np.einsum("p,plv->lv", weight, one_hot) + [[0.5, 0.5, 0.5]]
-            given /= given.sum(1, keepdims=True)
-            chance.append(np.log(weight.sum() + 1) + np.einsum("plv,lv->p", one_hot, np.log(given)))
+            rate = (weight @ bad + 0.1) / (weight @ voted + 1)
+            chance.append(np.log(weight.sum() + 1) + (np.where(bad > 0, np.log(rate), np.log1p(-rate)) * voted).sum(1))
         good = 1 / (1 + np.exp(np.clip(chance[0] - chance[1], -50, 50)))
     return good
 
@@ -95,15 +99,15 @@ def features(text: str) -> np.ndarray:
     found = np.zeros(BUCKETS, np.float32)
     if len(kinds) >= 4:
         grams = ((kinds[:-3] * 12 + kinds[1:-2]) * 12 + kinds[2:-1]) * 12 + kinds[3:]
-        found += np.sqrt(np.bincount(grams * 2_654_435_761 % 4_294_967_291 % BUCKETS, minlength=BUCKETS) / len(grams))
-    steps = np.floor(np.sqrt(traits(data)).clip(0, 1) * 12).astype(np.int64)
+        found += np.sqrt(np.bincount(_HASHED[grams], minlength=BUCKETS) / len(grams))
+    steps = np.floor(np.sqrt(np.nan_to_num(traits(data), nan=1.2)).clip(0, 1.1) * 12).astype(np.int64)
     np.add.at(found, (np.arange(len(steps)) * 7_919 + steps * 104_729 + 17) % BUCKETS, 1.0)
     return found
 
 
 def fit_scorer(x: np.ndarray, y: np.ndarray, steps: int = 300, decay: float = 1e-4) -> np.ndarray:
     """Weights (the last one is the bias) of a logistic scorer for labels in 0..1."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    x, y = np.hstack([x, np.ones((len(x), 1), np.float32)]), y.astype(np.float32)
     w, speed, seen = (np.zeros(x.shape[1], np.float32) for _ in range(3))
     for step in range(1, steps + 1):
         slope = x.T @ (1 / (1 + np.exp(-(x @ w).clip(-30, 30))) - y) / len(x) + decay * w

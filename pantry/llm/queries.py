@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.llm import attribution, bpe, fingerprints, html, mixing, neighbours, quality, simhash, toxicity
+from pantry.llm import attention, attribution, bpe, fingerprints, html, mixing, neighbours, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of good quality of every document, learnt without labels."""
     found = quality.score_quality(_table(spark, data_dir, "documents"), ["doc_id"])
     return found.withColumn("keep", F.col("score") >= 0.5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under the attention model and under plain word
+    frequencies; one document in five is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = lambda: toxicity.fold(F.col("doc_id"), 5) == 1
+    found = attention.score_documents(docs, ~held_out(), bpe.default_vocabulary())
+    return found.withColumn("held_out", held_out())

@@ -1,6 +1,6 @@
 """Toxicity by a support vector machine over a subsequence string kernel.
 
-Two strings are alike if they share subsequences of three characters, where gaps
+Two strings are alike if they share subsequences of four characters, where gaps
 are allowed and each skipped character halves the weight.  An insult with letters
 inserted, doubled or split by dots therefore stays close to the plain one.  The
 kernel is approximated from landmark strings (Nystroem), the machine is linear in
@@ -17,6 +17,7 @@ probability.
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,13 +26,15 @@ from pyspark.sql import functions as F
 from pantry.llm.rows import map_texts
 
 #: Labelled documents of each class the machine is fitted on, at most.
-PER_CLASS = 1_500
+PER_CLASS = 800
 LANDMARKS = 256
-BUCKETS = 1 << 16
-GAP = 3
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
+#: Largest step from one character of a subsequence to the next.
+GAP = 2
 DECAY = 0.5
 #: Longer strings are scored in overlapping parts of this length.
-LONGEST = 32
+LONGEST = 24
 #: Single letters in a row are read as one word: "s c u m".
 SPELLED = re.compile(r"(?<!\S)(?:\S[ .*_-]){3,}\S(?!\S)")
 
@@ -54,17 +57,20 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Weights are scaled by length so that long words do not score higher; the start
     of a word counts as a character.
     """
-    codes = np.array(["^" + w for w in words], dtype=f"U{LONGEST + 1}")
-    codes = codes.view(np.uint32).reshape(len(words), -1).astype(np.int64)
-    codes = np.pad(codes, ((0, 0), (0, 2 * GAP)))
-    width = codes.shape[1] - 2 * GAP
+    codes = np.array(["^" + w for w in words])
+    codes = codes.view(np.uint32).reshape(len(words), -1)
+    width = codes.shape[1]
+    codes = np.pad(codes, ((0, 0), (0, 3 * GAP)))
     buckets, weights = [], []
-    for i in range(1, GAP + 1):
-        for j in range(1, GAP + 1):
-            a, b, c = codes[:, :width], codes[:, i:i + width], codes[:, i + j:i + j + width]
-            buckets.append(((a * 1_000_003 + b) * 1_000_003 + c) % 2_147_483_647 % BUCKETS)
-            weights.append((c > 0) * DECAY ** (i + j - 2))
-    buckets, weights = np.hstack(buckets), np.hstack(weights).astype(np.float32)
+    for steps in product(range(1, GAP + 1), repeat=3):
+        ends = np.cumsum((0, *steps))
+        mixed = np.zeros((len(words), width), np.uint32)
+        for end in ends:
+            mixed = (mixed ^ codes[:, end:end + width]) * np.uint32(2_654_435_761)
+            mixed ^= mixed >> np.uint32(15)
+        buckets.append((mixed >> np.uint32(32 - BUCKET_BITS)).astype(np.int32))
+        weights.append((codes[:, ends[-1]:ends[-1] + width] > 0) * np.float32(DECAY ** (ends[-1] - 3)))
+    buckets, weights = np.hstack(buckets), np.hstack(weights)
     weights /= np.sqrt((weights ** 2).sum(1, keepdims=True)) + 1e-6
     return buckets, weights
 
@@ -74,24 +80,27 @@ def margins(words: list[str], table: np.ndarray) -> np.ndarray:
     return (table[buckets] * weights).sum(1)
 
 
-def _fit_machine(positive: list[str], negative: list[str], rng) -> np.ndarray:
-    """Weight per subsequence of the machine that parts the two lists."""
+def _fit_machine(positive: list[str], negative: list[str], rng) -> tuple[np.ndarray, float]:
+    """Weight per subsequence, and bias, of the machine that parts the two lists."""
     half = LANDMARKS // 2
     pick = lambda xs: [xs[i] for i in rng.choice(len(xs), min(half, len(xs)), replace=False)]
-    marks = pick(positive) + pick(negative)
-    table = np.zeros((len(marks), BUCKETS), np.float32)
-    for row, buckets, weights in zip(table, *subsequences(marks)):
-        np.add.at(row, buckets, weights)
+    marks = subsequences(pick(positive) + pick(negative))
+    # Only subsequences of landmarks can count towards a kernel value.
+    held = np.unique(marks[0][marks[1] > 0])
+
+    def dense(buckets, weights):
+        rows = np.zeros((len(buckets), len(held) + 1), np.float32)
+        at = np.searchsorted(held, buckets)
+        at[held[np.minimum(at, len(held) - 1)] != buckets] = len(held)
+        np.add.at(rows, (np.arange(len(buckets))[:, None], at), weights)
+        return rows[:, :-1]
+
+    table = dense(*marks)
     values, vectors = np.linalg.eigh((table @ table.T).astype(np.float64))
     kept = values > 1e-4 * values[-1]
     root = (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
-    x = []
-    words = positive + negative
-    for i in range(0, len(words), 256):
-        buckets, weights = subsequences(words[i:i + 256])
-        rows = np.zeros((len(buckets), BUCKETS), np.float32)
-        np.add.at(rows, (np.arange(len(buckets))[:, None], buckets), weights)
-        x.append(rows @ table.T @ root)
+    fold, words = table.T @ root, positive + negative
+    x = [dense(*subsequences(words[i:i + 256])) @ fold for i in range(0, len(words), 256)]
     x = np.hstack([np.vstack(x), np.ones((len(words), 1), np.float32)])
     y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
     weight = np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative))
@@ -105,7 +114,9 @@ def _fit_machine(positive: list[str], negative: list[str], rng) -> np.ndarray:
         if np.allclose(fresh, w, atol=1e-6):
             break
         w = fresh
-    return np.append(root @ w[:-1].astype(np.float32) @ table, np.float32(w[-1]))
+    whole = np.zeros(BUCKETS, np.float32)
+    whole[held] = fold @ w[:-1].astype(np.float32)
+    return whole, float(w[-1])
 
 
 class Model:
@@ -117,27 +128,32 @@ class Model:
         toxic, clean = [w for w in toxic if w], [w for w in clean if w]
         if not toxic or not clean:
             return
-        # To begin with, subsequences weigh by how much more toxic documents hold them.
-        share = []
+        # To begin with, a subsequence weighs by how surely toxic documents hold it more often.
+        share, size = [], len(toxic) + len(clean)
         for docs in (toxic, clean):
             held = np.zeros(BUCKETS)
             for words in docs:
                 buckets, weights = subsequences(words)
-                held[np.unique(buckets[weights > 0])] += 1
-            share.append((held + 0.5) / (len(docs) + 1))
-        self.table = np.log(share[0] / share[1]).astype(np.float32)
+                held[np.unique(buckets[weights >= 1e-6])] += 1
+            share.append(held / len(docs))
+        both = (share[0] * len(toxic) + share[1] * len(clean) + 1) / (size + 2)
+        sure = (share[0] - share[1]) / np.sqrt(both * (1 - both) * (1 / len(toxic) + 1 / len(clean)))
+        self.table = np.maximum(sure - 2, 0).astype(np.float32)
         pool = sorted({w for words in clean for w in words})
         innocent = set(pool)
         for _ in range(3):
             witnesses = set()
             for words in toxic:
-                suspects = [w for w in words if w not in innocent] or words
-                worst = margins(suspects, self.table)
-                witnesses.update(suspects[i] for i in np.argsort(-worst)[:2])
+                suspects = [w for w in words if w not in innocent]
+                if suspects:
+                    worst = margins(suspects, self.table)
+                    witnesses.update(suspects[i] for i in np.argsort(-worst)[:2])
+            if not witnesses:
+                break
             hardest = np.argsort(-margins(pool, self.table))[:1_500]
             others = rng.choice(len(pool), min(1_500, len(pool)), replace=False)
-            folded = _fit_machine(sorted(witnesses), [pool[i] for i in sorted({*hardest, *others})], rng)
-            self.table, self.bias = folded[:-1], float(folded[-1])
+            self.table, self.bias = _fit_machine(
+                sorted(witnesses), [pool[i] for i in sorted({*hardest, *others})], rng)
         x = np.array([self.summary(words) for words in toxic + clean])
         y = np.r_[np.ones(len(toxic)), np.zeros(len(clean))]
         # The classes were drawn to be equally large; the curve is fitted on that balance.

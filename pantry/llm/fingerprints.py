@@ -60,15 +60,18 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
             x.bitwiseAND(F.lit(_LOW)).alias("at"), F.shiftright(x, POSITION_BITS).alias("h"))))
         return F.xxhash64(in_order["h"])
 
-    digits = [F.lpad(F.hex(tuple_hash(F.lit(seed)).bitwiseAND(F.lit(0xFFFF))), 4, "0") for seed in range(FUNCTIONS)]
-    return df.withColumn(name, F.lower(F.concat(*digits))).drop("__words", "__kmers", "__least")
+    digits = F.transform(F.sequence(F.lit(1), F.lit(FUNCTIONS)), lambda seed: F.lpad(
+        F.hex(tuple_hash(seed).bitwiseAND(F.lit(0xFFFF))), 4, "0"))
+    # Naming the kept k-mers twice keeps the optimizer from computing them once per seed.
+    found = F.when(F.size("__least") > 0, F.lower(F.array_join(digits, ""))).otherwise(F.lit(""))
+    return df.withColumn(name, found).drop("__words", "__kmers", "__least")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of functions on which two fingerprints agree, 0 to 1."""
-    agree = [(F.substring(a, 4 * i + 1, 4) == F.substring(b, 4 * i + 1, 4)).cast("int")
-             for i in range(FUNCTIONS)]
-    return sum(agree[1:], agree[0]) / F.lit(float(FUNCTIONS))
+    agree = F.aggregate(F.sequence(F.lit(0), F.lit(FUNCTIONS - 1)), F.lit(0), lambda n, i: n + (
+        F.substring(a, 4 * i + 1, F.lit(4)) == F.substring(b, 4 * i + 1, F.lit(4))).cast("int"))
+    return agree / F.lit(float(FUNCTIONS))
 
 
 def next_in_order(keys: DataFrame, order: list[Column]) -> DataFrame:

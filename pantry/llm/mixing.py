@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Anything but space, tab, line feed, vertical tab, form feed, carriage return.
-WORD = r"[^\x20\x09-\x0D]+"
 #: Seeds tried per source; the one whose draws land nearest the target is used.
 SEEDS = 16
 
@@ -59,41 +57,44 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float,
         F.least("cap", F.col("shared_level") * F.col("weight"))).alias("target"))
 
 
-def copy_counts(df: DataFrame, keep: list[str], weights: list[float] = (3, 1, 2), share: float = 1.5,
-                max_rate: float = 2.0, key: str = "doc_id", text: str = "text",
-                source: str = "source") -> DataFrame:
-    """``keep`` columns of every row plus ``size``, ``source_size``, ``target``, ``copies``.
-
-    A NULL source is a source of its own; an empty text has size 0 and is drawn
-    like any other; repeated rows share one draw.
-    """
-    sized = df.select(*keep, F.col(source).alias("__source"), F.xxhash64(F.col(key), F.lit(17)).alias("__draw"),
-                      size_in_words(F.col(text)).alias("size"))
-    small = sized.select("__source", "__draw", "size")
-    totals = small.groupBy(F.col("__source").alias("source")).agg(F.sum("size").alias("source_size"))
+def _counted(df: DataFrame, keep: list[str], weights: list[float] = (3, 1, 2), share: float = 1.5,
+             max_rate: float = 2.0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Every row as struct ``row``, with ``size``, ``source_size``, ``target``, ``copies``."""
+    sized = df.select(F.struct(*keep).alias("row"), F.col(source).alias("of"),
+                      F.xxhash64(F.col(key), F.lit(17)).alias("draw"), size_in_words(F.col(text)).alias("size"))
+    small = sized.select("of", "draw", "size")
+    totals = small.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, max_rate).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+    part = F.col("rate") - F.floor("rate")
 
     def drawn(seed) -> Column:
-        """True with probability ``rate - floor(rate)``."""
-        u = F.shiftrightunsigned(F.xxhash64("__draw", seed), 11) / F.lit(float(2 ** 53))
-        return u < F.col("rate") - F.floor("rate")
+        """True with probability ``part``."""
+        return F.shiftrightunsigned(F.xxhash64("draw", seed), 11) / F.lit(float(2 ** 53)) < part
 
-    same = F.col("__source").eqNullSafe(F.col("source"))
+    same = F.col("of").eqNullSafe(F.col("source"))
     trials = (small.join(targets.select("source", "rate"), same)
               .groupBy("source").agg(F.first("rate").alias("rate"), F.sum("size").alias("all"),
                                      *[F.sum(F.when(drawn(F.lit(s)), F.col("size")).otherwise(0)).alias(f"s{s}")
                                        for s in range(SEEDS)]))
-    miss = lambda s: F.abs(F.col(f"s{s}") - (F.col("rate") - F.floor("rate")) * F.col("all"))
+    miss = lambda s: F.abs(F.col(f"s{s}") - part * F.col("all"))
     best = F.array_min(F.array(*[F.struct(miss(s).alias("miss"), F.lit(s).alias("seed")) for s in range(SEEDS)]))
-    seeds = trials.select(F.col("source").alias("of"), best["seed"].alias("seed"))
-    plan = targets.join(seeds, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    seeds = trials.select(F.col("source").alias("seed_of"), best["seed"].alias("seed"))
+    plan = targets.join(seeds, F.col("source").eqNullSafe(F.col("seed_of")))
     copies = (F.floor("rate") + drawn(F.col("seed")).cast("int")).cast("int")
-    return sized.join(plan, same).select(*keep, "size", "source_size", "target", copies.alias("copies"))
+    return sized.join(plan, same).select("row", "size", "source_size", "target", copies.alias("copies"))
+
+
+def copy_counts(df: DataFrame, keep: list[str], **options) -> DataFrame:
+    """``keep`` columns of every row plus ``size``, ``source_size``, ``target``, ``copies``.
+
+    A NULL source is a source of its own; an empty text has size 0 and is drawn
+    like any other; repeated rows share one draw.
+    """
+    return _counted(df, keep, **options).select("row.*", "size", "source_size", "target", "copies")
 
 
 def mix(df: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every row of ``df`` as often as its copies, same columns."""
-    counted = copy_counts(df, df.columns, **options)
-    return counted.where("copies > 0").withColumn(
-        "__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*df.columns)
+    times = F.sequence(F.lit(1), F.col("copies"))
+    return _counted(df, df.columns, **options).where("copies > 0").select("row", F.explode(times)).select("row.*")

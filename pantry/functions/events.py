@@ -1,10 +1,9 @@
-"""Extraction of fields from the JSON event payload.
+"""Strict extraction of fields from the JSON event payload.
 
-Reports read top-level fields with ``json_tuple``, which parses each payload
-once for all requested keys.  Validation (is it one JSON object?) parses into
-a VARIANT with ``try_parse_json``.  In both, malformed, empty or NULL text
-gives NULL rather than failing the job, keys are matched case-sensitively, and
-a JSON number comes back as its digits, a string as its content.
+Reports, ingest and streams read payloads the same way: the text must be exactly
+one JSON object.  Malformed, empty or NULL text, text after the object, a second
+object and single-quoted keys all give NULL.  Keys are matched case-sensitively, a
+repeated key is allowed, and a number comes back as it is written.
 """
 
 from __future__ import annotations
@@ -14,26 +13,30 @@ from pyspark.sql import functions as F
 
 from pantry.functions.text import col_
 
+_ELEMENTS = "array<struct<event:string,recipe_id:string>>"
 
-def parse_details(details: str | Column) -> Column:
-    """VARIANT of the JSON text, NULL when it is not valid JSON."""
-    return F.try_parse_json(col_(details))
 
+def payload_objects(details: str | Column) -> Column:
+    """The payload wrapped as an array; one non-NULL element if it is one object.
 
-def json_field_text(variant: Column, key: str) -> Column:
-    """Top-level field ``key`` of a parsed payload as text; NULL if absent."""
-    return F.try_variant_get(variant, f"$.{key}", "string")
+    Wrapping makes the parser read to the end of the text.
+    """
+    text = F.concat(F.lit("["), col_(details), F.lit("]"))
+    return F.from_json(text, _ELEMENTS, {"allowSingleQuotes": "false"})
 
 
-def is_json_object(variant: Column) -> Column:
-    """True when the parsed payload is a JSON object."""
-    return F.schema_of_variant(variant).startswith("OBJECT")
+def is_one_object(objects: str | Column) -> Column:
+    """Whether :func:`payload_objects` found exactly one JSON object."""
+    objects = col_(objects)
+    return F.coalesce((F.size(objects) == 1) & objects[0].isNotNull(), F.lit(False))
 
 
-def json_fields(details: str | Column, *keys: str) -> Column:
-    """Top-level fields of a JSON object as text, parsed once (a generator).
+def payload_field(objects: str | Column, details: str | Column, key: str) -> Column:
+    """Field ``key`` as text, NULL unless the payload is one object.
 
-    Use in a ``select`` with one alias per key:
-    ``df.select(json_fields("d", "a", "b").alias("a", "b"))``.
+    The parser rewrites fractions and exponents (1.50 as 1.5), so those are taken
+    from the text itself.
     """
-    return F.json_tuple(col_(details), *keys)
+    value = F.when(is_one_object(objects), col_(objects)[0][key])
+    written = F.regexp_extract(col_(details), rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]|[eE])") & (written != ""), written).otherwise(value)

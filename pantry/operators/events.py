@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.events import json_fields
+from pantry.functions.events import payload_field, payload_objects
 from pantry.functions.time import event_day, second_boundaries_between
 
 DAILY_KEYS = ["event_id", "session_id", "event_timestamp", "event_name", "recipe_id"]
@@ -29,25 +29,12 @@ SESSION_KEYS = ["event_id", "session_id", "user_id", "event_timestamp", "event_n
 SEARCH = "search"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields too few tasks.
-
-    A single file stored as one row group is read by one task; parsing JSON
-    is the costly step, so such input is spread before it.  Large inputs
-    (many files or row groups) already have at least as many partitions as
-    cores and are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def extract_event_fields(activity: DataFrame) -> DataFrame:
-    """Add ``event_name`` and ``recipe_id`` from the JSON details (NULL if unparseable)."""
-    return spread(activity).select("event_id", "session_id", "user_id", "event_timestamp",
-                                   json_fields("event_details", "event", "recipe_id")
-                                   .alias("event_name", "recipe_id"))
+    """Event columns with ``event_name`` and ``recipe_id`` from the JSON details (NULL if unparseable)."""
+    parsed = activity.withColumn("__payload", payload_objects("event_details"))
+    return parsed.select("event_id", "session_id", "user_id", "event_timestamp",
+                         payload_field("__payload", "event_details", "event").alias("event_name"),
+                         payload_field("__payload", "event_details", "recipe_id").alias("recipe_id"))
 
 
 def distinct_events(activity: DataFrame, keys: list[str] = DAILY_KEYS) -> DataFrame:

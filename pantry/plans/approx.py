@@ -5,9 +5,8 @@
   kilobytes of state per day regardless of volume.
 * Session-length percentiles use ``percentile_approx`` (a Greenwald-Khanna
   style summary) with accuracy 10,000, i.e. rank error 0.01% of n.
-* Heavy-hitter recipes per day use the mergeable Misra-Gries summary in
-  :mod:`pantry.operators.heavy_hitters` with 200 counters: every estimate is
-  within n/201 (< 1% of the day's views) of the true count.
+* The most viewed recipes per day use Spark's ``approx_top_k`` sketch, which keeps
+  up to 10,000 recipes per day and is exact as long as a day has fewer.
 """
 
 from __future__ import annotations
@@ -17,12 +16,11 @@ from pyspark.sql import functions as F
 
 from pantry.functions.time import event_day
 from pantry.operators.events import is_view, with_day
-from pantry.operators.heavy_hitters import top_heavy_hitters
 from pantry.plans.activity import daily_session_durations, dedupe_events
 
 HLL_RSD = 0.01
 QUANTILE_ACCURACY = 10000
-HEAVY_HITTER_COUNTERS = 200
+TRACKED_RECIPES = 10000
 TOP_RECIPES = 10
 
 
@@ -46,6 +44,9 @@ def approx_session_length_quantiles(activity: DataFrame) -> DataFrame:
 def approx_top_recipes_per_day(activity: DataFrame) -> DataFrame:
     """Up to ten heavy-hitter recipes per day with estimated view counts."""
     views = with_day(dedupe_events(activity).where(is_view() & F.col("event_timestamp").isNotNull()))
-    top = top_heavy_hitters(views, "event_day", "recipe_id", HEAVY_HITTER_COUNTERS, TOP_RECIPES)
-    return top.select("event_day", F.col("rank").cast("int").alias("rank_in_day"), "recipe_id",
-                      F.col("est_count").cast("double").alias("est_views"))
+    sketch = F.expr(f"approx_top_k(recipe_id, {TOP_RECIPES}, {TRACKED_RECIPES})")
+    # Equal counts are ranked by id, so the order does not depend on the sketch.
+    ranked = F.sort_array(F.transform("top", lambda x: F.struct((-x["count"]).alias("n"), x["item"].alias("id"))))
+    top = views.groupBy("event_day").agg(sketch.alias("top")).select("event_day", F.posexplode(ranked))
+    return top.select("event_day", (F.col("pos") + 1).alias("rank_in_day"), F.col("col.id").alias("recipe_id"),
+                      (-F.col("col.n")).cast("double").alias("est_views"))

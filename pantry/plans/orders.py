@@ -110,13 +110,16 @@ def urgent_order_report_all(customer: DataFrame, orders: DataFrame, lineitem: Da
 
     A customer whose qualifying orders have no lines is absent.
     """
-    # Three branches read the qualifying orders; materializing them once (a
-    # small fraction of ``orders``) replaces three scans of the whole table.
+    # Two branches read the qualifying orders (a small fraction of ``orders``)
+    # from a checkpoint instead of scanning the table again.
     shared_dir(customer.sparkSession)
-    urgent = urgent_orders_of_segment(customer, orders, segment, priority).checkpoint()
+    plain = urgent_orders_of_segment(customer, orders, segment, priority)
+    urgent = plain.checkpoint()
     summary = top_orders_summary(top_orders_per_customer(urgent, n))
     latest = last_order_date(urgent)
-    parts = top_line_items(urgent_lines(urgent, lineitem), n)
+    # The lines join the plain plan: there the optimizer still sees the order
+    # filters and can prune line items by a bloom filter of the qualifying keys.
+    parts = top_line_items(urgent_lines(plain, lineitem), n)
     part_cols = [f"part_{i}_{m}" for i in range(1, n + 1) for m in ("key", "quantity", "total_spent")]
     return (summary.join(latest, "customer_key").join(parts, "customer_key")
                    .select("customer_key", "last_order_date", "order_numbers", "total_spent", *part_cols))

@@ -79,13 +79,3 @@ def test_heavy_hitters_bounds(spark, data_dir):
         assert [r.rank_in_day for r in ranked] == list(range(1, len(rs) + 1))
         heavy = {rid for (d, rid), n in counts.items() if d == day and n > 0.1 * v}
         assert heavy <= {r.recipe_id for r in rs}
-
-
-def test_heavy_hitter_summary_on_skewed_rows(spark):
-    from pantry.operators.heavy_hitters import heavy_hitters
-    # Made-up stream: one item holds a third of the rows, the rest are spread thin.
-    rows = [("g", "hot")] * 3000 + [("g", f"i{i % 700}") for i in range(6000)]
-    df = spark.createDataFrame(rows, "g string, item string").repartition(7)
-    est = {r.item: r.est_count for r in heavy_hitters(df, "g", "item", 50).collect()}
-    assert 3000 - 9000 / 51 <= est["hot"] <= 3000
-    assert len(est) <= 50

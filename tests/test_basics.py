@@ -18,3 +18,12 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     check_against_sql(job(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("job, sql", [(jobs.place_points, jobs.PLACE_POINTS_SQL),
+                                      (jobs.order_price_statistics, jobs.ORDER_PRICE_STATISTICS_SQL)])
+def test_operator_jobs_match_sql(spark, sf_dir, job, sql):
+    df = job(spark, sf_dir)
+    if "point" in df.columns:
+        df, sql = df.select("city_name", "state_abbr", "point.*"), f"SELECT city_name, state_abbr, point.* FROM ({sql})"
+    check_against_sql(df, sql, sf_dir)

@@ -51,13 +51,28 @@ def test_event_dedupe_spreads_on_the_whole_tuple(spark, small_dir):
     assert "hashpartitioning(session_id" in plan and "event_id" in plan
 
 
-@pytest.mark.parametrize("job", [activity.daily_session_report, activity.session_kpi_summary],
-                         ids=["daily_session_report", "session_kpi_summary"])
+@pytest.mark.parametrize("job", [activity.daily_session_report, activity.session_kpi_summary,
+                                 activity.ordered_session_funnel, activity.searches_before_first_view],
+                         ids=lambda job: job.__name__)
 def test_log_is_parsed_once(spark, small_dir, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(job(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("json_tuple") == 1
-    assert "ReusedExchange" in plan
+    assert plan.count("from_json(") == 1
+
+
+@pytest.mark.parametrize("job", [orders.urgent_order_report, orders.urgent_order_report_full],
+                         ids=lambda job: job.__name__)
+def test_line_items_are_pruned_by_a_bloom_filter(spark, small_dir, job):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert "might_contain" in _plan(job(spark, small_dir))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -58,12 +58,14 @@ def traits(data: bytes) -> np.ndarray:
         kinds[8] / n,                                                      # exclamation marks
         1 - len(set(sentences)) / len(sentences) if len(sentences) > 3 else np.nan,  # sentences said before
         sum(w[-1] in _ODD_ENDS for w in words) / n,                        # words that end oddly
+        sum(map(bytes.isupper, words)) / n,                                # words all in capitals
     ])
 
 
 #: Per trait: at most this is good, at least that is bad; between them, or where a
 #: text is too short to tell, there is no vote.
-LIMITS = np.array([[.01, .05], [.15, .40], [.05, .20], [.45, .70], [.02, .10], [.05, .30], [.30, .60], [.05, .20]])
+LIMITS = np.array([[.01, .05], [.15, .40], [.05, .20], [.45, .70], [.02, .10], [.05, .30], [.30, .60], [.05, .20],
+                   [.15, .50]])
 
 
 def votes(values: np.ndarray) -> np.ndarray:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantry.llm.rows import map_texts
+from pantry.sources.workdir import shared_dir
 
 #: A comment, declaration, element with raw text, or tag.
 MARKUP = re.compile(
@@ -163,9 +164,7 @@ def site_templates(pages: DataFrame, share: float = 0.2, at_least: int = 3, url:
     def count(batches):
         for batch in batches:
             seen = Counter()
-            for site, page in zip(batch.column(0), batch.column(1)):
-                site = site.as_py()
-                seen[site, None] += 1
+            for site, page in zip(batch.column(0).to_pylist(), batch.column(1)):
                 seen.update((site, h) for h in subtree_hashes(page.as_py()))
             yield pa.RecordBatch.from_arrays([
                 pa.array([s for s, _ in seen], pa.string()), pa.array([h for _, h in seen], pa.int64()),
@@ -173,10 +172,9 @@ def site_templates(pages: DataFrame, share: float = 0.2, at_least: int = 3, url:
 
     counts = (source.mapInArrow(count, "host string, subtree bigint, pages bigint")
               .groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= at_least))
-    # The row without a subtree counts the host's pages; both fold into one aggregate.
-    whole = F.max(F.when(F.col("subtree").isNull(), F.col("pages")))
-    kept = counts.join(counts.groupBy("host").agg(whole.alias("all")), "host").where(
-        F.col("subtree").isNotNull() & (F.col("pages") >= share * F.col("all")))
+    # Host sizes come from a scan of the URLs alone, so pages are parsed once here.
+    sizes = pages.groupBy(host(F.col(url)).alias("host")).agg(F.count("*").alias("all"))
+    kept = counts.join(sizes, "host").where(F.col("pages") >= share * F.col("all"))
     return kept.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 
@@ -185,7 +183,9 @@ def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", html:
 
     Pages of a host with few pages lose only what tags and classes mark.
     """
-    sites = site_templates(pages, url=url, html=html)
+    shared_dir(pages.sparkSession)
+    # A stored table on this side lets Spark split a host that holds many of the pages.
+    sites = site_templates(pages, url=url, html=html).checkpoint()
     placed = pages.select(*keep, F.col(html).alias("__html"), host(F.col(url)).alias("__host")).join(
         sites.withColumnRenamed("host", "__host"), "__host", "left")
     listed = F.coalesce(F.array_join(F.col("templates").cast("array<string>"), ","), F.lit(""))

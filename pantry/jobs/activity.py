@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.plans import activity as plan
+from pantry.plans import arrivals
 from pantry.sources.tables import Tables
 
 
@@ -112,3 +113,9 @@ def daily_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: labelled sessions reaching search, view, cart and checkout in order."""
     return plan.ordered_session_funnel(_log(spark, data_dir))
+
+
+def late_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long its events took to arrive: when the day's figures are complete."""
+    tables = Tables(spark, data_dir)
+    return arrivals.late_event_lag(tables.website_activity, tables.event_arrivals)

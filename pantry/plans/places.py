@@ -14,7 +14,8 @@ Plan notes:
 * "Best match per customer" is ``row_number`` + filter, which Spark turns into
   a partial ``WindowGroupLimit`` before the shuffle.
 * The nearest supplier is found by the grid search in
-  :mod:`pantry.operators.nearest`, once per distinct customer location; no
+  :mod:`pantry.operators.nearest`, once per gazetteer place; addresses that name
+  a place take its answer along, so customers and addresses are read once and no
   customer-by-supplier product is formed.
 * Store coordinates are looked up once (a handful of rows) and enter the
   distance expressions as literals.
@@ -46,15 +47,15 @@ DEFAULT_AREAS: dict[str, list[str]] = {
 # Gazetteer matching
 # ----------------------------------------------------------------------------
 
-def normalized_places(cities: DataFrame) -> DataFrame:
-    """Gazetteer rows keyed by normalized city and state."""
+def normalized_places(cities: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Gazetteer rows keyed by normalized city and state, with ``carry`` columns."""
     return cities.select(normalize_place("city_name").alias("place_city"),
-                         normalize_place("state_abbr").alias("place_state"), "lat", "long")
+                         normalize_place("state_abbr").alias("place_state"), "lat", "long", *carry)
 
 
-def address_matches(addresses: DataFrame, cities: DataFrame) -> DataFrame:
+def address_matches(addresses: DataFrame, cities: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every (address row, gazetteer row) pair naming the same place."""
-    places = normalized_places(cities)
+    places = normalized_places(cities, carry)
     a = addresses.withColumn("city_norm", normalize_place("customer_city")) \
                  .withColumn("state_norm", normalize_place("customer_state"))
     return a.join(places, (F.col("city_norm") == F.col("place_city"))
@@ -117,15 +118,17 @@ def publish_address_checks(checked: DataFrame, valid_path: str, quarantine_path:
         checked.unpersist()
 
 
-def geocode_addresses(addresses: DataFrame, cities: DataFrame) -> DataFrame:
+def geocode_addresses(addresses: DataFrame, cities: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One location per customer with a known place: the lowest-latitude match.
 
     Ties go to the lower longitude, then the smaller typed city and state.
     ``customer_city_upper`` is the typed city upper-cased but not trimmed.
+    ``carry`` names further gazetteer columns to keep; they must depend on the
+    coordinates only.
     """
-    m = address_matches(addresses, cities).select(
+    m = address_matches(addresses, cities, carry).select(
         "customer_id", F.upper("customer_city").alias("customer_city_upper"),
-        F.col("customer_state").alias("customer_state_abbr"), "lat", "long")
+        F.col("customer_state").alias("customer_state_abbr"), "lat", "long", *carry)
     return first_per_group(m, "customer_id", _location_order() + [
         F.col("customer_city_upper").asc_nulls_last(), F.col("customer_state_abbr").asc_nulls_last()])
 
@@ -171,16 +174,17 @@ def nearest_supplier_all(cities: DataFrame, addresses: DataFrame, customers: Dat
     supplier location has any) gets the lowest supplier_id and NULL miles.
     Empty when no supplier is placed at all.
     """
-    located_customers = customers.select("customer_id", "first_name", "last_name", "email").join(
-        geocode_addresses(addresses, cities).select("customer_id", "lat", "long"), "customer_id")
     sites = supplier_locations(suppliers, cities)
-    best = nearest_site(located_customers, sites, "supplier_id", ["supplier_name"])
+    best = nearest_site(cities, sites, "supplier_id", ["supplier_name"])
+    served = cities.select("city_name", "state_abbr", "lat", "long").join(best, ["long", "lat"], "left")
+    winner = ("supplier_id", "supplier_name", "distance_m")
+    joined = customers.select("customer_id", "first_name", "last_name", "email").join(
+        geocode_addresses(addresses, served, winner).select("customer_id", *winner), "customer_id")
     # Customers without a located winner take the lowest supplier_id among all
     # supplier locations (NULL distances rank by supplier_id).  That is one row
     # of a small table, looked up once.
     fb = sites.agg(F.min(F.struct("supplier_id", "supplier_name")).alias("fb")).first().fb
     fb_id, fb_name = (fb.supplier_id, fb.supplier_name) if fb is not None else (None, None)
-    joined = located_customers.join(best, ["long", "lat"], "left")
     if fb_id is None:
         joined = joined.where(F.lit(False))
     return joined.select(

@@ -26,6 +26,7 @@ SCHEMAS: dict[str, str] = {
               "tag_list ARRAY<STRING>",
     "website_activity": "event_id BIGINT, session_id STRING, user_id BIGINT, "
                         "event_timestamp TIMESTAMP_NTZ, event_details STRING",
+    "event_arrivals": "event_id BIGINT, arrived_at TIMESTAMP_NTZ",
     "customer": "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, "
                 "c_mktsegment STRING",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "

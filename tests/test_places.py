@@ -11,12 +11,12 @@ CASES = [
     (jobs.valid_customers, plan.VALID_CUSTOMERS_SQL, False),
     (jobs.supplier_locations, plan.SUPPLIER_LOCATIONS_SQL, False),
     (jobs.unlocated_suppliers, plan.UNLOCATED_SUPPLIERS_SQL, False),
-    (jobs.nearest_supplier, plan.NEAREST_SUPPLIER_SQL, False),
+    (jobs.nearest_supplier, plan.NEAREST_SUPPLIER_SQL, True),
     (jobs.nearest_supplier_count, plan.NEAREST_SUPPLIER_COUNT_SQL, False),
     (jobs.supplier_service_areas, plan.SUPPLIER_SERVICE_AREAS_SQL, False),
     (jobs.store_distances, plan.STORE_DISTANCES_SQL, False),
     (jobs.affected_area_addresses, plan.AFFECTED_AREA_ADDRESSES_SQL, False),
-    (jobs.affected_customer_distances_dedup, plan.AFFECTED_CUSTOMER_DISTANCES_DEDUP_SQL, False),
+    (jobs.affected_customer_distances_dedup, plan.AFFECTED_CUSTOMER_DISTANCES_DEDUP_SQL, True),
     (jobs.affected_customer_nearest_store, plan.AFFECTED_CUSTOMER_NEAREST_STORE_SQL, False),
     (jobs.active_preference_counts, plan.ACTIVE_PREFERENCE_COUNTS_SQL, False),
     (jobs.supplier_coverage_by_state, plan.SUPPLIER_COVERAGE_BY_STATE_SQL, False),

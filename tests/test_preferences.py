@@ -11,7 +11,7 @@ CASES = [
     (jobs.recipe_tag_index, plan.RECIPE_TAG_INDEX_SQL, False),
     (jobs.recipe_ingredient_index, plan.RECIPE_INGREDIENT_INDEX_SQL, False),
     (jobs.recipe_for_tag, plan.RECIPE_FOR_TAG_SQL, False),
-    (jobs.recipe_recommendation, plan.RECIPE_RECOMMENDATION_SQL, False),
+    (jobs.recipe_recommendation, plan.RECIPE_RECOMMENDATION_SQL, True),
     (jobs.recipe_recommendation_clean_rank, plan.RECIPE_RECOMMENDATION_CLEAN_RANK_SQL, False),
     (jobs.tag_popularity, plan.TAG_POPULARITY_SQL, False),
     (jobs.dangling_survey_tags, plan.DANGLING_SURVEY_TAGS_SQL, False),

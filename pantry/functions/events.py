@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from pantry.functions.text import col_
 
-_ELEMENTS = "array<struct<event:string,recipe_id:string>>"
-
-
-def payload_objects(details: str | Column) -> Column:
-    """The payload wrapped as an array; one non-NULL element if it is one object.
+def payload_objects(details: str | Column, keys: tuple[str, ...] = ("event", "recipe_id")) -> Column:
+    """The payload's ``keys`` wrapped as an array; one non-NULL element if it is one object.
 
     Wrapping makes the parser read to the end of the text.
     """
     text = F.concat(F.lit("["), col_(details), F.lit("]"))
-    return F.from_json(text, _ELEMENTS, {"allowSingleQuotes": "false"})
+    fields = ",".join(f"{key}:string" for key in keys)
+    return F.from_json(text, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
 
 
 def is_one_object(objects: str | Column) -> Column:

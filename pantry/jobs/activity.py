@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.plans import activity as plan
-from pantry.plans import arrivals
+from pantry.plans import arrivals, visitors
 from pantry.sources.tables import Tables
 
 
@@ -119,3 +119,13 @@ def late_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long its events took to arrive: when the day's figures are complete."""
     tables = Tables(spark, data_dir)
     return arrivals.late_event_lag(tables.website_activity, tables.event_arrivals)
+
+
+def search_term_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term: searches, sessions, and how many led to a recipe view."""
+    return visitors.search_term_outcomes(_log(spark, data_dir))
+
+
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week in which users first came: how many were active in each later week."""
+    return visitors.weekly_user_retention(_log(spark, data_dir))

@@ -29,12 +29,16 @@ SESSION_KEYS = ["event_id", "session_id", "user_id", "event_timestamp", "event_n
 SEARCH = "search"
 
 
-def extract_event_fields(activity: DataFrame) -> DataFrame:
-    """Event columns with ``event_name`` and ``recipe_id`` from the JSON details (NULL if unparseable)."""
-    parsed = activity.withColumn("__payload", payload_objects("event_details"))
+def extract_event_fields(activity: DataFrame, further: tuple[str, ...] = ()) -> DataFrame:
+    """Event columns with ``event_name`` and ``recipe_id`` from the JSON details (NULL if unparseable).
+
+    ``further`` names more keys of the details to extract.
+    """
+    parsed = activity.withColumn("__payload", payload_objects("event_details", ("event", "recipe_id", *further)))
     return parsed.select("event_id", "session_id", "user_id", "event_timestamp",
                          payload_field("__payload", "event_details", "event").alias("event_name"),
-                         payload_field("__payload", "event_details", "recipe_id").alias("recipe_id"))
+                         payload_field("__payload", "event_details", "recipe_id").alias("recipe_id"),
+                         *[payload_field("__payload", "event_details", key).alias(key) for key in further])
 
 
 def distinct_events(activity: DataFrame, keys: list[str] = DAILY_KEYS) -> DataFrame:

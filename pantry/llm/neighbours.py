@@ -133,8 +133,10 @@ def best_of(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: n
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of every query; rows found twice share a rank, so that tasks
+    can drop all but their own best before the shuffle, and are merged after it."""
     by_query = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
+    return found.withColumn("rank", F.dense_rank().over(by_query)).where(F.col("rank") <= k).distinct()
 
 
 def nearest(vectors: DataFrame, every: int = 20, k: int = 20, leaf_size: int = 256, key: str = "vec_id",
@@ -207,7 +209,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, leaf_size: int = 2
     cell = ["leaf", "r", "q"]
     found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
         compare, "query_id bigint, vec_id bigint, score double")
-    return _top(found.distinct(), k).select("query_id", "rank", "vec_id", "score")
+    return _top(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def _calibrate(placed: DataFrame, queries: DataFrame, shared, k: int, expected: float) -> int:

@@ -6,7 +6,7 @@ are at most ``3 ** labellers`` patterns, so the table that reaches the driver is
 bounded.  Expectation-maximisation finds from it how reliable each labeller is
 and, for each pattern, the probability that the document is good.  Those
 probabilities are the labels of a logistic scorer over hashed features, fitted on
-a bounded sample and applied to every document.
+a bounded sample of the distinct texts and applied to every document.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from pantry.llm.rows import map_texts
 
-#: Documents the scorer is fitted on, at most about.
+#: Distinct texts the scorer is fitted on, never more; with ``BUCKETS`` floats each
+#: they take 65 MB on the driver.
 SAMPLE = 4_000
 BUCKETS = 4_096
 SENTENCE = re.compile(rb"[.!?\n]+")
@@ -119,6 +120,17 @@ def fit_scorer(x: np.ndarray, y: np.ndarray, steps: int = 300, decay: float = 1e
     return w
 
 
+def distinct_sample(docs: DataFrame, most: int, text: str = "text") -> DataFrame:
+    """``text`` of ``most`` distinct texts, or of all if there are fewer.
+
+    Every distinct text is as likely to be drawn as any other, however many copies it
+    has; NULL and empty texts together count as one.
+    """
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    last = texts.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    return texts.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text")).select("text")
+
+
 def score_quality(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """``keep`` columns and ``score``, the probability that the document is good.
 
@@ -130,19 +142,18 @@ def score_quality(docs: DataFrame, keep: list[str], text: str = "text") -> DataF
     if seen.empty:
         return docs.select(*keep, F.lit(0.5).alias("score"))
     known = dict(zip(seen["pattern"], label_patterns(seen["pattern"].to_numpy(), seen["count"].to_numpy(float))))
-    part = int((1 << 30) * min(1.0, SAMPLE / seen["count"].sum()))
-    sampled = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < part)
 
     def learned(t):
         x = features(t)
         at = np.flatnonzero(x)
         return float(known[pattern(t)]), at.tolist(), x[at].tolist()
 
-    rows = map_texts(sampled, [], lambda: learned, "label double, at array<int>, x array<float>", text).toArrow()
+    rows = map_texts(distinct_sample(docs, SAMPLE, text), [], lambda: learned,
+                     "label double, at array<int>, x array<float>").toArrow()
     x = np.zeros((rows.num_rows, BUCKETS), np.float32)
     for row, at, values in zip(x, rows["at"], rows["x"]):
         row[at.values.to_numpy()] = values.values.to_numpy()
-    weights = fit_scorer(x, rows["label"].to_numpy()) if len(x) else np.zeros(BUCKETS + 1, np.float32)
+    weights = fit_scorer(x, rows["label"].to_numpy())
 
     def scored(t):
         return (float(1 / (1 + np.exp(-np.clip(features(t) @ weights[:-1] + weights[-1], -30, 30)))),)

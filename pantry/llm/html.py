@@ -3,9 +3,12 @@
 Every page is parsed into elements, each with a hash of its whole subtree.  Spark
 counts per host on how many pages a subtree occurs; those on a fair share of the
 host's pages are its template (menus, banners, legal lines) and are deleted,
-together with elements whose tag or class says they are not content.  What an
-``article`` or ``main`` element holds is content even if it recurs, since
-articles quote and repeat each other.
+together with elements whose tag or class says they are not content.
+
+Articles quote and repeat each other, so inside ``article`` and ``main`` elements
+only a block on at least half of the host's pages is template, such as a sign-up
+box.  Pages with one headline are versions of one article: the headline that
+repeats a block most is left out when its share is taken.
 
 The share that makes a template also bounds the list of a host's templates: with
 ``e`` elements on a mean page it has at most ``e / share`` entries, however many
@@ -44,6 +47,10 @@ SIBLINGS = {t: {t} for t in ("p", "li", "option", "tr")} | {t: {"td", "th"} for
     | {t: {"dt", "dd"} for t in ("dt", "dd")}
 WALLS = frozenset("article main section div body table ul ol dl tr td th blockquote aside nav footer header form".split())
 
+#: What is never template by itself inside content: a cell or a word means something
+#: only beside its neighbours.
+PARTS = INLINE | VOID | frozenset("article main head li dt dd tr td th thead tbody tfoot caption colgroup".split())
+
 
 class Element:
     """An element with its children (elements and text) and a hash of its subtree."""
@@ -100,15 +107,35 @@ def parse(page: str) -> Element:
     return root
 
 
-def subtree_hashes(page: str) -> set[int]:
-    """Hashes of all subtrees outside content elements, as signed 64-bit numbers."""
-    found, todo = set(), [parse(page)]
+def template_key(e: Element, inside: bool) -> int:
+    """The subtree's hash as a signed 64-bit number, another one inside content."""
+    signed = e.digest - (e.digest >> 63 << 64)
+    return ~signed if inside else signed
+
+
+def subtree_keys(page: str) -> tuple[set[int], set[int], int]:
+    """Keys of all subtrees outside content elements, of the blocks inside them, and
+    a hash of the content's headline, or of all content if it has none."""
+    outside, within, headline, content = set(), set(), None, xxhash.xxh64()
+    todo = [(parse(page), False)]
     while todo:
-        for child in todo.pop().children:
-            if not isinstance(child, str) and child.tag not in ("article", "main", "head"):
-                found.add(child.digest - (child.digest >> 63 << 64))
-                todo.append(child)
-    return found
+        e, inside = todo.pop()
+        for child in e.children:
+            if isinstance(child, str) or child.tag == "head":
+                continue
+            if child.tag in ("article", "main"):
+                if not inside:
+                    content.update(child.digest.to_bytes(8, "big"))
+                todo.append((child, True))
+                continue
+            if not inside:
+                outside.add(template_key(child, False))
+            elif child.tag not in PARTS:
+                within.add(template_key(child, True))
+                if child.tag == "h1" and headline is None:
+                    headline = template_key(child, False)
+            todo.append((child, inside))
+    return outside, within, content.intdigest() >> 1 if headline is None else headline
 
 
 def main_text(page: str, templates: frozenset[int] | set[int] = frozenset()) -> str:
@@ -118,7 +145,7 @@ def main_text(page: str, templates: frozenset[int] | set[int] = frozenset()) ->
     def dropped(e: Element, inside: bool) -> bool:
         return (e.tag in NOT_CONTENT or e.noise or (e.tag == "header" and not inside)
                 or (not inside and e.tag not in ("html", "body", "article", "main")
-                    and e.digest - (e.digest >> 63 << 64) in templates))
+                    and template_key(e, False) in templates))
 
     for wanted in ("article", "main", ""):
         starts, todo = [], [root]
@@ -144,6 +171,9 @@ def main_text(page: str, templates: frozenset[int] | set[int] = frozenset()) ->
             text.append(" ")
         elif not dropped(item, inside):
             edge = [(None, inside)] if item.tag not in INLINE else []
+            if inside and item.tag not in PARTS and template_key(item, True) in templates:
+                todo += edge
+                continue
             inside = inside or item.tag in ("article", "main")
             todo += edge + [(c, inside) for c in reversed(item.children)] + edge
     blocks.append("".join(text))
@@ -156,25 +186,35 @@ def host(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame, share: float = 0.2, at_least: int = 3, url: str = "url",
-                   html: str = "html") -> DataFrame:
-    """``host`` and ``templates``: hashes of the subtrees found on at least ``share``
-    of the host's pages and on ``at_least`` pages."""
+                   html: str = "html", content_share: float = 0.5) -> DataFrame:
+    """``host`` and ``templates``: keys of the subtrees found on at least ``share`` of
+    the host's pages and on ``at_least`` pages; inside content, on ``content_share`` of
+    the pages and under ``at_least`` headlines."""
     source = pages.select(host(F.col(url)).alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
 
     def count(batches):
         for batch in batches:
             seen = Counter()
             for site, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen.update((site, h) for h in subtree_hashes(page.as_py()))
+                outside, within, headline = subtree_keys(page.as_py())
+                seen.update((site, k, None) for k in outside)
+                seen.update((site, k, headline) for k in within)
+            sites, keys, headlines = zip(*seen) if seen else ((), (), ())
             yield pa.RecordBatch.from_arrays([
-                pa.array([s for s, _ in seen], pa.string()), pa.array([h for _, h in seen], pa.int64()),
-                pa.array(list(seen.values()), pa.int64())], ["host", "subtree", "pages"])
-
-    counts = (source.mapInArrow(count, "host string, subtree bigint, pages bigint")
-              .groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= at_least))
+                pa.array(sites, pa.string()), pa.array(keys, pa.int64()), pa.array(headlines, pa.int64()),
+                pa.array(list(seen.values()), pa.int64())], ["host", "subtree", "headline", "pages"])
+
+    # One headline's pages are summed first, so a block on all pages of a large host is spread over tasks.
+    counts = (source.mapInArrow(count, "host string, subtree bigint, headline bigint, pages bigint")
+              .groupBy("host", "subtree", "headline").agg(F.sum("pages").alias("pages"))
+              .groupBy("host", "subtree").agg(F.sum("pages").alias("pages"), F.max("pages").alias("most"),
+                                              F.count("headline").alias("headlines"))
+              .where((F.col("pages") >= at_least) & ((F.col("headlines") == 0) | (F.col("headlines") >= at_least))))
     # Host sizes come from a scan of the URLs alone, so pages are parsed once here.
     sizes = pages.groupBy(host(F.col(url)).alias("host")).agg(F.count("*").alias("all"))
-    kept = counts.join(sizes, "host").where(F.col("pages") >= share * F.col("all"))
+    kept = counts.join(sizes, "host").where(F.when(
+        F.col("headlines") == 0, F.col("pages") >= share * F.col("all")).otherwise(
+        F.col("pages") - F.col("most") >= content_share * (F.col("all") - F.col("most"))))
     return kept.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 

@@ -146,7 +146,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, leaf_size: int = 2
 
     NULL vectors, zero vectors and those with NULL or non-finite components take no
     part, nor do rows without a key.  Ties go to the smaller key.  Vectors must have
-    one length; repeated keys are answered once each way.
+    one length; repeats of a key and vector count once.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
@@ -154,6 +154,10 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, leaf_size: int = 2
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     good = (vectors.where(F.col(key).isNotNull() & F.col(embedding).isNotNull())
             .where(~bad & F.exists(v, lambda x: x != 0)).select(F.col(key).cast("long").alias("id"), v.alias("v")))
+    # Repeats of a row would take the places of other neighbours in their leaf.
+    rows, distinct = good.groupBy("id", F.xxhash64("v")).agg(F.count("*").alias("n")).agg(F.sum("n"), F.count("*")).first()
+    if rows != distinct and rows:
+        good = good.distinct().checkpoint()
     empty = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     total, longest = good.agg(F.count("*"), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()
     if not total:

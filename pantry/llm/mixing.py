@@ -61,7 +61,7 @@ def _counted(df: DataFrame, keep: list[str], weights: list[float] = (3, 1, 2), s
              max_rate: float = 2.0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Every row as struct ``row``, with ``size``, ``source_size``, ``target``, ``copies``."""
     sized = df.select(F.struct(*keep).alias("row"), F.col(source).alias("of"),
-                      F.xxhash64(F.col(key), F.lit(17)).alias("draw"), size_in_words(F.col(text)).alias("size"))
+                      F.xxhash64(F.col(key), F.col(text), F.lit(17)).alias("draw"), size_in_words(F.col(text)).alias("size"))
     small = sized.select("of", "draw", "size")
     totals = small.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, max_rate).withColumn(
@@ -89,7 +89,8 @@ def copy_counts(df: DataFrame, keep: list[str], **options) -> DataFrame:
     """``keep`` columns of every row plus ``size``, ``source_size``, ``target``, ``copies``.
 
     A NULL source is a source of its own; an empty text has size 0 and is drawn
-    like any other; repeated rows share one draw.
+    like any other.  Texts under one key are drawn separately; exact repeats of a
+    key and text share one draw.
     """
     return _counted(df, keep, **options).select("row.*", "size", "source_size", "target", "copies")
 

@@ -80,6 +80,15 @@ def close_pairs(fps: DataFrame, distance: int = 4) -> DataFrame:
             .select("a", "b"))
 
 
+def _rooted(fps: DataFrame, order: Column, distance: int) -> DataFrame:
+    """``fp``, ``first`` (its smallest ``order``) and ``root``, the smallest fingerprint
+    reachable over links, of every distinct ``fp``."""
+    firsts = fps.groupBy("fp").agg(F.min(order).alias("first")).checkpoint()
+    roots = connected(close_pairs(firsts, distance))
+    return firsts.join(roots, firsts["fp"] == roots["node"], "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``key``, ``fp`` and ``component_id`` (smallest key reachable over links) of every row.
@@ -89,10 +98,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
     """
     shared_dir(docs.sparkSession)
     fps = with_fingerprints(docs, [key], shingle, text).checkpoint()
-    firsts = fps.groupBy("fp").agg(F.min(key).alias("first")).checkpoint()
-    roots = connected(close_pairs(firsts, distance))
-    placed = firsts.join(roots, firsts["fp"] == roots["node"], "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    placed = _rooted(fps, F.col(key), distance)
     groups = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     named = placed.join(groups, "root").select("fp", "component_id")
     return fps.join(named, "fp").select(key, "fp", "component_id")
@@ -100,12 +106,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
 
 def one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
-    """One row of every near-duplicate group, with all columns: the one whose key is
-    the group's id.  Rows that repeat that key are reduced to one."""
-    found = near_duplicates(docs, shingle, distance, key, text)
-    kept = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("__kept")).distinct()
-    rows = docs.join(kept, F.col(key).eqNullSafe(F.col("__kept")), "left_semi")
-    turn = Window.partitionBy(key).orderBy(F.xxhash64(text))
+    """One row of every near-duplicate group, with all columns: the one with the
+    smallest key, NULL last.
+
+    Groups follow from the texts alone, so unrelated texts are all kept even if their
+    keys are NULL or the same.  Key and text together name the row.
+    """
+    shared_dir(docs.sparkSession)
+    hashed = docs.withColumn("__hash", F.xxhash64(text))
+    fps = with_fingerprints(hashed, [key, "__hash"], shingle, text)
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("__hash").alias("hash"))
+    kept = _rooted(fps, order, distance).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    rows = hashed.join(kept, (F.col("__hash") == F.col("hash")) & F.col(key).eqNullSafe(kept["key"]), "left_semi")
+    # Repeats of the chosen row are reduced to one.
+    turn = Window.partitionBy(key, "__hash").orderBy("__hash")
     return rows.withColumn("__turn", F.row_number().over(turn)).where("__turn = 1").select(*docs.columns)
 
 

@@ -7,7 +7,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.llm import attention, attribution, bpe, fingerprints, html, mixing, neighbours, quality, simhash, toxicity
+from pantry.llm import attention, attribution, bpe, fingerprints, html, mixing, neighbours, quality, simhash, toxicity, warc
+from pantry.sources.workdir import new_output_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = lambda: toxicity.fold(F.col("doc_id"), 5) == 1
     found = attention.score_documents(docs, ~held_out(), bpe.default_vocabulary())
     return found.withColumn("held_out", held_out())
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives of all web pages say of every page, read back after writing them."""
+    folder = f"{new_output_dir(spark, 'archives')}/pages"
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    found = warc.read_archives(spark, folder, payloads=False).where("record_type <> 'gap'")
+    number = lambda c: F.regexp_extract(c, "^<urn:page:(.*)>$", 1).try_cast("bigint").alias(c)
+    return found.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        number("refers_to"))

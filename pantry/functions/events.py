@@ -13,28 +13,32 @@ from pyspark.sql import functions as F
 
 from pantry.functions.text import col_
 
-def payload_objects(details: str | Column, keys: tuple[str, ...] = ("event", "recipe_id")) -> Column:
-    """The payload's ``keys`` wrapped as an array; one non-NULL element if it is one object.
+# Key of an object set after the payload; it is read last only if the payload ends where its text does.
+_AFTER = "__after_payload"
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-    Wrapping makes the parser read to the end of the text.
-    """
-    text = F.concat(F.lit("["), col_(details), F.lit("]"))
-    fields = ",".join(f"{key}:string" for key in keys)
-    return F.from_json(text, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+
+def payload_objects(details: str | Column, keys: tuple[str, ...] = ("event", "recipe_id")) -> Column:
+    """The payload's ``keys`` as the first of two objects, the second being our own end mark."""
+    text = F.concat(F.lit("["), col_(details), F.lit(f',{{"{_AFTER}":"1"}}]'))
+    fields = ",".join(f"{key}:string" for key in (*keys, _AFTER))
+    return F.from_json(text, f"array<struct<{fields}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_one_object(objects: str | Column) -> Column:
-    """Whether :func:`payload_objects` found exactly one JSON object."""
+    """Whether :func:`payload_objects` found exactly one JSON object before the end mark."""
     objects = col_(objects)
-    return F.coalesce((F.size(objects) == 1) & objects[0].isNotNull(), F.lit(False))
+    return F.coalesce((F.size(objects) == 2) & objects[0].isNotNull() & (objects[1][_AFTER] == "1"), F.lit(False))
 
 
 def payload_field(objects: str | Column, details: str | Column, key: str) -> Column:
     """Field ``key`` as text, NULL unless the payload is one object.
 
-    The parser rewrites fractions and exponents (1.50 as 1.5), so those are taken
-    from the text itself.
+    The parser rewrites fractions and exponents (1.50 as 1.5).  Those come from the text
+    itself: the first number written under the key that has the parsed value.
     """
     value = F.when(is_one_object(objects), col_(objects)[0][key])
-    written = F.regexp_extract(col_(details), rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]|[eE])") & (written != ""), written).otherwise(value)
+    written = F.regexp_extract_all(col_(details), F.lit(rf'"{key}"\s*:\s*({_NUMBER})'), F.lit(1))
+    place = F.array_position(written.try_cast("array<double>"), value.try_cast("double"))
+    rewritten = value.rlike(r"^-?[0-9]+(\.[0-9]|[eE])|^0$|^-?Infinity$")
+    return F.when(rewritten, F.coalesce(F.get(written, (place - 1).cast("int")), value)).otherwise(value)

@@ -12,6 +12,16 @@ CASES = [
     ('{"recipe_id":7,"event":"view_recipe"}', "view_recipe", "7", None),
     ('{"event":"view_recipe","recipe_id":1.50}', "view_recipe", "1.50", None),
     ('{"event":"view_recipe","recipe_id":1e3}', "view_recipe", "1e3", None),
+    ('{"event":"a","recipe_id":-0}', "a", "-0", None),
+    ('{"event":"a","recipe_id":"1.50"}', "a", "1.50", None),
+    ('{"x":{"recipe_id":2.50},"recipe_id":1.5,"event":"a"}', "a", "1.5", None),
+    ('{"event":"a","recipe_id":1.50,"recipe_id":2.50}', "a", "2.50", None),
+    ('{"event":"a"}]', None, None, "malformed_json"),
+    ('{"event":"a"}] trailing', None, None, "malformed_json"),
+    ('{"event":"a"}] {}', None, None, "malformed_json"),
+    ('{"event":"a","n":NaN}', None, None, "malformed_json"),
+    ('{"event":"a"},', None, None, "malformed_json"),
+    ('[{"event":"a"}]', None, None, "malformed_json"),
     ('{"event":"search","q":{"a":1,"a":2}}', "search", None, None),
     ('{"event":"search","n":1,"n":2}', "search", None, None),
     ('{"event":"search"} trailing', None, None, "malformed_json"),

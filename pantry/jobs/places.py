@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.plans import places as plan
+from pantry.plans import sites
 from pantry.sources.tables import Tables
 from pantry.sources.workdir import new_output_dir
 
@@ -110,3 +111,9 @@ def affected_customer_distances_weighted(spark: SparkSession, data_dir: str) ->
     t = Tables(spark, data_dir)
     return plan.affected_customer_distances_weighted(t.us_cities, t.customer_address, t.customer_data,
                                                      t.customer_survey)
+
+
+def plan_supplier_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where new supplier sites would shorten customers' distances most."""
+    t = Tables(spark, data_dir)
+    return sites.plan_supplier_sites(t.us_cities, t.customer_address, t.customer_data, t.supplier_info)

@@ -31,7 +31,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.geo import haversine_m, unit_vector
+from pantry.functions.geo import EARTH_RADIUS_M, haversine_m, unit_vector
 from pantry.operators.ranking import first_per_group
 from pantry.sources.workdir import shared_dir
 
@@ -129,3 +129,34 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str,
     return found.select(F.col("p_long").alias("long"), F.col("p_lat").alias("lat"),
                         F.col("s_id").alias(site_id), *[F.col(f"s_{c}").alias(c) for c in site_cols],
                         "distance_m")
+
+
+#: Cell sides of :func:`sites_within`, as powers of two; the last covers the whole sphere.
+_LEVELS = (-20, 1)
+
+
+def sites_within(points: DataFrame, sites: DataFrame, radius: str) -> DataFrame:
+    """Every site nearer to a point than the point's own ``radius`` in metres, with ``distance_m``.
+
+    Both sides need ``long`` and ``lat``; those of the sites come back as ``site_long``
+    and ``site_lat``, and all other column names must differ.  Points search a grid whose
+    cells are about as wide as their radius, so only sites near them are compared.
+    """
+    chord = 2 * F.sin(F.least(F.col(radius) / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2)))
+    level = F.least(F.greatest(F.ceil(F.log2(chord * (1 + _MARGIN))), F.lit(_LEVELS[0])), F.lit(_LEVELS[1])).cast("int")
+    cell = lambda long, lat, step: [F.floor(x / F.pow(F.lit(2.0), F.col("level"))).cast("long") + step_
+                                    for x, step_ in zip(unit_vector(long, lat), step)]
+    names = ["cell_x", "cell_y", "cell_z"]
+    steps = [F.explode(F.sequence(F.lit(-1), F.lit(1))).alias(f"step_{c}") for c in "xyz"]
+    around = points.where(F.col(radius) > 0).withColumn("level", level)
+    for step in steps:
+        around = around.select("*", step)
+    around = around.withColumns(dict(zip(names, cell("long", "lat", [F.col(f"step_{c}") for c in "xyz"]))))
+    held = (sites.where("long IS NOT NULL AND lat IS NOT NULL")
+            .withColumnsRenamed({"long": "site_long", "lat": "site_lat"})
+            .select("*", F.explode(F.sequence(*map(F.lit, _LEVELS))).alias("level")))
+    held = held.withColumns(dict(zip(names, cell("site_long", "site_lat", [0, 0, 0]))))
+    return (around.join(held, ["level", *names])
+            .withColumn("distance_m", haversine_m("site_long", "site_lat", "long", "lat"))
+            .where(F.col("distance_m") < F.col(radius))
+            .drop("level", *names, "step_x", "step_y", "step_z"))

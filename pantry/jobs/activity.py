@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pantry.plans import activity as plan
 from pantry.plans import arrivals, visitors
+from pantry.plans import search, visits
 from pantry.sources.tables import Tables
 
 
@@ -129,3 +130,24 @@ def search_term_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week in which users first came: how many were active in each later week."""
     return visitors.weekly_user_retention(_log(spark, data_dir))
+
+
+def peak_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the most sessions open at one moment, and when."""
+    return visits.peak_open_sessions(Tables(spark, data_dir).website_activity)
+
+
+def recipes_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of recipes viewed in the same sessions, and how much more often than by chance."""
+    return visits.recipes_viewed_together(Tables(spark, data_dir).website_activity)
+
+
+def checkout_step_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events lead to checkout, and the share of checkouts lost without each."""
+    return visits.checkout_step_effects(Tables(spark, data_dir).website_activity)
+
+
+def search_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best recipes for every term that visitors searched."""
+    t = Tables(spark, data_dir)
+    return search.search_recipes(t.website_activity, t.recipe)

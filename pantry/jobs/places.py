@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.plans import places as plan
-from pantry.plans import sites
+from pantry.plans import sites, spelling
 from pantry.sources.tables import Tables
 from pantry.sources.workdir import new_output_dir
 
@@ -117,3 +117,9 @@ def plan_supplier_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places where new supplier sites would shorten customers' distances most."""
     t = Tables(spark, data_dir)
     return sites.plan_supplier_sites(t.us_cities, t.customer_address, t.customer_data, t.supplier_info)
+
+
+def suggest_known_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known place probably meant by every unknown one in the addresses."""
+    t = Tables(spark, data_dir)
+    return spelling.suggest_known_places(t.customer_address, t.us_cities)

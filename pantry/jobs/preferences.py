@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.plans import preferences as plan
+from pantry.plans import recommend
 from pantry.sources.tables import Tables
+from pantry.sources.workdir import new_output_dir
 
 
 def customer_top_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +55,23 @@ def dangling_survey_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey tag ids missing from the catalogue, with row and customer counts."""
     t = Tables(spark, data_dir)
     return plan.dangling_survey_tags(t.customer_survey, t.recipe_tags)
+
+
+def _discovered(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Recipes that users discovered, stored once for all that is computed from them."""
+    t = Tables(spark, data_dir)
+    recommend.discovered_recipes(t.website_activity, t.recipe).write.parquet(f"{folder}/discovered")
+    return spark.read.parquet(f"{folder}/discovered")
+
+
+def recommend_recipes_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen recipes per user.  How well the model does on held-out views is stored beside them."""
+    folder = new_output_dir(spark, "recipe_recommendations")
+    discovered = _discovered(spark, data_dir, folder)
+    recommend.held_out_hits(discovered).write.parquet(f"{folder}/held_out_hits")
+    return recommend.recommend(discovered)
+
+
+def recipe_recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out finds that the recommendations and the most viewed recipes would have hit."""
+    return recommend.held_out_hits(_discovered(spark, data_dir, new_output_dir(spark, "recipe_recommendations")))

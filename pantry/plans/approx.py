@@ -50,3 +50,33 @@ def approx_top_recipes_per_day(activity: DataFrame) -> DataFrame:
     top = views.groupBy("event_day").agg(sketch.alias("top")).select("event_day", F.posexplode(ranked))
     return top.select("event_day", (F.col("pos") + 1).alias("rank_in_day"), F.col("col.id").alias("recipe_id"),
                       (-F.col("col.n")).cast("double").alias("est_views"))
+
+
+#: Buckets of a day's user summary as a power of two: 0.8% standard error, 16 KB a day at most.
+SUMMARY_BUCKETS = 14
+
+
+def summarise_daily_users(activity: DataFrame) -> DataFrame:
+    """Per day with events: a mergeable summary of its signed-in users, NULL if there were none."""
+    return (activity.where("event_timestamp IS NOT NULL").groupBy(event_day("event_timestamp").alias("event_day"))
+            .agg(F.hll_sketch_agg("user_id", SUMMARY_BUCKETS).alias("users"), F.count("user_id").alias("signed_in"))
+            .select("event_day", F.when(F.col("signed_in") > 0, F.col("users")).alias("users")))
+
+
+def distinct_users(summaries: DataFrame, first_day, last_day) -> DataFrame:
+    """One row: estimated distinct users from ``first_day`` to ``last_day``, from stored summaries alone."""
+    users = F.hll_sketch_estimate(F.hll_union_agg("users"))
+    kept = summaries.where(F.col("event_day").between(F.lit(first_day), F.lit(last_day)) & F.col("users").isNotNull())
+    return kept.agg(F.count("*").alias("days"), users.alias("users")).select(
+        F.when(F.col("days") > 0, F.col("users")).otherwise(0).cast("double").alias("approx_users"))
+
+
+def approx_trailing_active_users(summaries: DataFrame, ranges: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Per day: estimated distinct users of the last 7 and 28 days, from :func:`summarise_daily_users`."""
+    longest = max(ranges)
+    ahead = summaries.select("users", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("age"),
+                             F.date_add("event_day", F.col("age")).alias("event_day")).where("users IS NOT NULL")
+    within = lambda days: F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("users"))))
+    found = ahead.groupBy("event_day").agg(
+        *[F.when(F.count_if(F.col("age") < days) > 0, within(days)).cast("double").alias(f"approx_users_{days}") for days in ranges])
+    return summaries.select("event_day").join(found, "event_day", "left").fillna(0.0)

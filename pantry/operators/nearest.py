@@ -140,23 +140,27 @@ def sites_within(points: DataFrame, sites: DataFrame, radius: str) -> DataFrame:
 
     Both sides need ``long`` and ``lat``; those of the sites come back as ``site_long``
     and ``site_lat``, and all other column names must differ.  Points search a grid whose
-    cells are about as wide as their radius, so only sites near them are compared.
+    cells are about as wide as their radius, so only sites near them are compared, first
+    by the straight line between them.
     """
-    chord = 2 * F.sin(F.least(F.col(radius) / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2)))
-    level = F.least(F.greatest(F.ceil(F.log2(chord * (1 + _MARGIN))), F.lit(_LEVELS[0])), F.lit(_LEVELS[1])).cast("int")
-    cell = lambda long, lat, step: [F.floor(x / F.pow(F.lit(2.0), F.col("level"))).cast("long") + step_
-                                    for x, step_ in zip(unit_vector(long, lat), step)]
-    names = ["cell_x", "cell_y", "cell_z"]
-    steps = [F.explode(F.sequence(F.lit(-1), F.lit(1))).alias(f"step_{c}") for c in "xyz"]
-    around = points.where(F.col(radius) > 0).withColumn("level", level)
-    for step in steps:
-        around = around.select("*", step)
-    around = around.withColumns(dict(zip(names, cell("long", "lat", [F.col(f"step_{c}") for c in "xyz"]))))
+    chord = 2 * F.sin(F.least(F.col(radius) / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2))) * (1 + _MARGIN) + _MARGIN
+    level = F.least(F.greatest(F.ceil(F.log2("chord")), F.lit(_LEVELS[0])), F.lit(_LEVELS[1])).cast("int")
+    axes = ["x", "y", "z"]
+    cells = lambda prefix: [F.floor(F.col(f"{prefix}{a}") / F.pow(F.lit(2.0), F.col("level"))).cast("long") for a in axes]
+    # A few points can meet very many sites, so they are dealt to all tasks however small they are.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    around = (points.where(F.col(radius) > 0).withColumn("chord", chord).withColumn("level", level)
+              .withColumns(dict(zip(["px", "py", "pz"], unit_vector("long", "lat")))).repartition(tasks, "long", "lat"))
+    for axis, cell in zip(axes, cells("p")):
+        around = around.select("*", F.explode(F.sequence(cell - 1, cell + 1)).alias(f"cell_{axis}"))
     held = (sites.where("long IS NOT NULL AND lat IS NOT NULL")
             .withColumnsRenamed({"long": "site_long", "lat": "site_lat"})
-            .select("*", F.explode(F.sequence(*map(F.lit, _LEVELS))).alias("level")))
-    held = held.withColumns(dict(zip(names, cell("site_long", "site_lat", [0, 0, 0]))))
-    return (around.join(held, ["level", *names])
+            .withColumns(dict(zip(["sx", "sy", "sz"], unit_vector("site_long", "site_lat"))))
+            .join(F.broadcast(around.select("level").distinct()))  # At most one row per cell side.
+            .withColumns({f"cell_{axis}": cell for axis, cell in zip(axes, cells("s"))}))
+    keys = ["level", *[f"cell_{axis}" for axis in axes]]
+    apart = sum((F.col(f"p{a}") - F.col(f"s{a}")) * (F.col(f"p{a}") - F.col(f"s{a}")) for a in axes)
+    return (around.join(held, keys).where(apart <= F.col("chord") * F.col("chord"))
             .withColumn("distance_m", haversine_m("site_long", "site_lat", "long", "lat"))
             .where(F.col("distance_m") < F.col(radius))
-            .drop("level", *names, "step_x", "step_y", "step_z"))
+            .drop("chord", *keys, *[f"{side}{a}" for side in "ps" for a in axes]))

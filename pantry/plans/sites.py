@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,38 +38,38 @@ def plan_supplier_sites(cities: DataFrame, addresses: DataFrame, customers: Data
     the lower lat, long, city and state, and stops early when none gains anybody.
     Customers are taken by location, and a place is compared only with locations that it
     could serve better, so the work follows the map and not the number of customers.
-    Savings are summed in whole micrometres, which makes the choice repeatable.
+    Savings are compared in whole millimetres, so the order of summing doesn't decide.
     """
     spark = cities.sparkSession
     folder = new_output_dir(spark, "supplier_sites")
 
-    def stored(rows: DataFrame) -> DataFrame:
+    def stored(rows: DataFrame, name: str) -> DataFrame:
         """Rows reread from a table, so that no step plans or repeats the steps before it."""
-        path = f"{folder}/{len(opened)}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    opened: list[tuple] = []
     candidates = (cities.where("lat IS NOT NULL AND long IS NOT NULL")
                   .select("city_name", "state_abbr", "lat", "long").distinct())
-    reach = served_places(cities, addresses, customers, suppliers).withColumn("reach_m", F.col("present_m") - LEAST_GAIN_M)
-    pairs = stored(sites_within(reach, candidates, "reach_m").drop("reach_m"))
+    places = stored(served_places(cities, addresses, customers, suppliers), "places")
+    reach = places.select("long", "lat", (F.col("present_m") - LEAST_GAIN_M).alias("reach_m"))
+    pairs = stored(sites_within(reach, candidates, "reach_m").drop("reach_m"), "pairs")
     site = ["site_lat", "site_long", "city_name", "state_abbr"]
-    saved = (F.round((F.col("present_m") - F.col("distance_m")) * 1_000_000).cast("decimal(20,0)") * F.col("customers"))
+    nearer = F.col("distance_m") < F.col("present_m") - LEAST_GAIN_M
+    opened: list[tuple] = []
     while len(opened) < sites:
-        best = (pairs.groupBy(*site).agg(F.sum(saved).alias("saved"), F.sum("customers").alias("gained"))
-                .orderBy(F.desc("saved"), *site).first())
+        gained = pairs.join(places, ["long", "lat"]).where(nearer)
+        best = (gained.groupBy(*site).agg(F.sum((F.col("present_m") - F.col("distance_m")) * F.col("customers")).alias("saved"),
+                                          F.sum("customers").alias("gained"))
+                .orderBy(F.round("saved", 3).desc(), *site).first())
         if best is None:
             break
         opened.append((len(opened) + 1, best.city_name, best.state_abbr, best.site_lat, best.site_long, best.gained,
-                       float(best.saved) / 1_000_000 / METRES_PER_MILE))
+                       best.saved / METRES_PER_MILE))
         if len(opened) < sites:
-            nearer = pairs.where((F.col("site_lat") == best.site_lat) & (F.col("site_long") == best.site_long)
-                                 & (F.col("city_name") == best.city_name) & (F.col("state_abbr") == best.state_abbr))
-            nearer = nearer.select("long", "lat", F.col("distance_m").alias("new_m"))
-            pairs = stored(pairs.join(nearer, ["long", "lat"], "left")
-                           .withColumn("present_m", F.coalesce("new_m", "present_m")).drop("new_m")
-                           .where(F.col("distance_m") < F.col("present_m") - LEAST_GAIN_M))
+            new = pairs.where(functools.reduce(lambda a, b: a & b, [F.col(c) == F.lit(best[c]) for c in site]))
+            places = stored(places.join(new.select("long", "lat", "distance_m"), ["long", "lat"], "left")
+                            .select("long", "lat", F.when(nearer, F.col("distance_m")).otherwise(F.col("present_m")).alias("present_m"),
+                                    "customers"), f"places{len(opened)}")
     return spark.createDataFrame(opened, PLANNED)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pantry.operators.events import extract_event_fields, is_search
 from pantry.operators.ranking import top_n_per_group
+from pantry.sources.workdir import shared_dir
 
 RESULTS = 10
 #: How soon further occurrences of a word stop counting, and how much long recipes are held back.
@@ -50,7 +51,9 @@ def search_recipes(activity: DataFrame, recipes: DataFrame, results: int = RESUL
 
     Terms with the same words share one search.  Terms that match nothing are absent.
     """
-    terms = searched_terms(activity).withColumn("asked", F.array_sort(F.array_distinct(words("term"))))
+    shared_dir(activity.sparkSession)
+    # Kept, as both joins below need the terms and the log should be read once.
+    terms = searched_terms(activity).withColumn("asked", F.array_sort(F.array_distinct(words("term")))).checkpoint()
     scores = (terms.select("asked").distinct().withColumn("word", F.explode("asked"))
               .join(postings(recipes), "word").groupBy("asked", "recipe_id")
               .agg(F.round(F.sum("weight"), 6).alias("score")).where("score > 0"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantry.llm.rows import map_texts
-from pantry.sources.workdir import shared_dir
+from pantry.sources.workdir import new_output_dir
 
 #: A comment, declaration, element with raw text, or tag.
 MARKUP = re.compile(
@@ -37,11 +37,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset(("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
                     "strong sub sup time tt u var wbr img").split())
 NOT_CONTENT = frozenset("nav footer aside form button select iframe svg menu dialog head object canvas".split())
-#: Class, id or role words of elements that are not content.
-NOISE = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|sponsor\w*|banner|menu|nav\w*|sidebar|footer|"
-    r"cookies?|notice|consent|popup|modal|newsletter|subscribe|social|share|related|comments?|replies|"
-    r"breadcrumbs?|promo|complementary|contentinfo)(?=[\s\"'_>-]|$)", re.I)
+#: Class, id or role names of elements that are not content.
+NOISE = re.compile(r"ads?|advert\w*|sponsor\w*|banner|menu|nav\w*|sidebar|footer|cookies?|notice|consent|popup|modal|"
+                   r"newsletter|subscribe|social|share|related|comments?|replies|breadcrumbs?|promo|complementary|contentinfo",
+                   re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 #: Start tags that end an open element of the same kind, and what keeps them apart.
 SIBLINGS = {t: {t} for t in ("p", "li", "option", "tr")} | {t: {"td", "th"} for t in ("td", "th")} \
     | {t: {"dt", "dd"} for t in ("dt", "dd")}
@@ -52,13 +52,35 @@ WALLS = frozenset("article main section div body table ul ol dl tr td th blockqu
 PARTS = INLINE | VOID | frozenset("article main head li dt dd tr td th thead tbody tfoot caption colgroup".split())
 
 
+def noise_of(attributes: str) -> int:
+    """2 if a class, id or role is a noise name, 1 if only a part of one is, as in ``share-price``."""
+    if not NOISE.search(attributes):
+        return 0
+    names = [name for attribute, value in ATTRIBUTE.findall(attributes) if attribute.lower() in ("class", "id", "role")
+             for name in value.strip("\"'").split()]
+    if any(map(NOISE.fullmatch, names)):
+        return 2
+    return int(any(NOISE.fullmatch(part) for name in names for part in re.split("[-_]+", name)))
+
+
 class Element:
     """An element with its children (elements and text) and a hash of its subtree."""
     __slots__ = ("tag", "noise", "children", "digest")
 
-    def __init__(self, tag: str, noise: bool = False):
+    def __init__(self, tag: str, noise: int = 0):
         self.tag, self.noise, self.children, self.digest = tag, noise, [], 0
 
+    def mostly_links(self) -> bool:
+        """Whether more than half of the text stands in links and buttons."""
+        sizes, todo = [0, 0], [(self, False)]
+        while todo:
+            item, linked = todo.pop()
+            if isinstance(item, str):
+                sizes[linked] += len(item.strip())
+            else:
+                todo += [(c, linked or item.tag in ("a", "button")) for c in item.children]
+        return sizes[True] > sizes[False]
+
 
 def parse(page: str) -> Element:
     """The page as a tree; unclosed elements end where their parent does."""
@@ -95,7 +117,7 @@ def parse(page: str) -> Element:
             if opened[depth].tag in ends:
                 while len(opened) > depth:
                     close()
-        element = Element(name, bool(found[4]) and bool(NOISE.search(found[4])))
+        element = Element(name, noise_of(found[4]) if found[4] else 0)
         opened[-1].children.append(element)
         if name not in VOID and not found[4].endswith("/"):
             opened.append(element)
@@ -143,7 +165,9 @@ def main_text(page: str, templates: frozenset[int] | set[int] = frozenset()) ->
     root = parse(page)
 
     def dropped(e: Element, inside: bool) -> bool:
-        return (e.tag in NOT_CONTENT or e.noise or (e.tag == "header" and not inside)
+        # Inside content a name that is noise in part needs a second sign.
+        noise = e.noise == 2 or (e.noise == 1 and (not inside or e.mostly_links()))
+        return (e.tag in NOT_CONTENT or noise or (e.tag == "header" and not inside)
                 or (not inside and e.tag not in ("html", "body", "article", "main")
                     and template_key(e, False) in templates))
 
@@ -223,12 +247,13 @@ def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", html:
 
     Pages of a host with few pages lose only what tags and classes mark.
     """
-    shared_dir(pages.sparkSession)
-    # A stored table on this side lets Spark split a host that holds many of the pages.
-    sites = site_templates(pages, url=url, html=html).checkpoint()
+    # Spark knows the size of a written table: while it is small, pages stay where they are.
+    folder = new_output_dir(pages.sparkSession, "site-templates")
+    (site_templates(pages, url=url, html=html).withColumnsRenamed({"host": "__host", "templates": "__templates"})
+     .write.parquet(folder))
     placed = pages.select(*keep, F.col(html).alias("__html"), host(F.col(url)).alias("__host")).join(
-        sites.withColumnRenamed("host", "__host"), "__host", "left")
-    listed = F.coalesce(F.array_join(F.col("templates").cast("array<string>"), ","), F.lit(""))
+        pages.sparkSession.read.parquet(folder), "__host", "left")
+    listed = F.coalesce(F.array_join(F.col("__templates").cast("array<string>"), ","), F.lit(""))
     known: dict[str, frozenset[int]] = {}
 
     def per_page(value: str) -> tuple[str]:

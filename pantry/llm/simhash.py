@@ -117,7 +117,7 @@ def one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str
     fps = with_fingerprints(hashed, [key, "__hash"], shingle, text)
     order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("__hash").alias("hash"))
     kept = _rooted(fps, order, distance).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    rows = hashed.join(kept, (F.col("__hash") == F.col("hash")) & F.col(key).eqNullSafe(kept["key"]), "left_semi")
+    rows = hashed.join(kept, (hashed["__hash"] == kept["hash"]) & hashed[key].eqNullSafe(kept["key"]), "left_semi")
     # Repeats of the chosen row are reduced to one.
     turn = Window.partitionBy(key, "__hash").orderBy("__hash")
     return rows.withColumn("__turn", F.row_number().over(turn)).where("__turn = 1").select(*docs.columns)

@@ -2,11 +2,9 @@
 
 If no vocabulary token holds byte ``a`` directly followed by byte ``b``, no merge
 can ever join them, so a text can be cut between them with certainty, whatever
-stands around them.  The pairs are read off the vocabulary.  Where such a pair is
-also a change from a character to white space, the split into words starts anew
-as well, so the fragments on both sides are encoded on their own and their ids
-are concatenated.  Memory and time per call are those of one fragment, however
-long the text is.
+stands around them.  The pairs are read off the vocabulary.  Where a cut can't change the
+split into words either, the fragments on both sides are encoded on their own and
+their ids are concatenated.  Each call encodes one fragment, however long the text is.
 """
 
 from __future__ import annotations
@@ -24,10 +22,11 @@ from pantry.llm.rows import map_texts
 
 #: The split pattern of byte-level vocabularies.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A place where white space follows another character.
-SPACE_AFTER = regex.compile(r"(?<=\S)\s")
+#: Places where a cut can't change how the pattern splits what stands beside it: before
+#: white space, and between other characters well clear of an apostrophe.
+CUTTABLE = regex.compile(r"(?<=\S)(?=\s)|(?<=[^\s'][^\s'][^\s'])(?=[^\s'])")
 #: Characters after which the next certain cut is taken.
-FRAGMENT = 8_192
+FRAGMENT = 256
 
 
 def _byte_letters() -> dict[str, int]:
@@ -73,7 +72,7 @@ class Encoder:
         """``text`` in pieces that end at certain cuts, each a little over ``FRAGMENT`` long."""
         start, inner = 0, self.vocabulary.inner_pairs
         while len(text) - start > FRAGMENT:
-            for found in SPACE_AFTER.finditer(text, start + FRAGMENT):
+            for found in CUTTABLE.finditer(text, start + FRAGMENT):
                 cut = found.start()
                 if (text[cut - 1].encode()[-1], text[cut].encode()[0]) not in inner:
                     break

@@ -2,9 +2,12 @@
 
 A text is a sequence of words, its k-mers are pairs of adjacent words (the last
 word stands alone), and equal k-mers are numbered in text order, so repeats
-count.  Of all numbered k-mers the ``KEPT`` with the smallest hashes are kept;
-each of ``FUNCTIONS`` seeded orders takes its two smallest of those, puts them
-back in text order and hashes the tuple.  Two texts agree on a tuple only if they
+count.  The hashes of all numbered k-mers lie on a ring.  Each of ``FUNCTIONS``
+orders starts at a point of its own on that ring and takes the two k-mers that
+come first from there, puts them back in text order and hashes the tuple.  Since
+hashes are spread evenly, every k-mer is as likely as any other to come first in an
+order; and since the ring is sorted once, an order costs a binary search and not
+another pass over the text.  Two texts agree on a tuple only if they
 share both k-mers in the same order, so the share of agreeing tuples falls with
 edits that move text as well as with edits that replace it.
 
@@ -18,7 +21,6 @@ from pyspark.sql import functions as F
 
 from pantry.sources.workdir import shared_dir
 
-KEPT = 32
 FUNCTIONS = 32
 #: Low bits of a packed value hold the word position, high bits the hash.
 POSITION_BITS = 26
@@ -49,22 +51,25 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     df = df.withColumn("__words", words)
     df = df.withColumn("__kmers", F.sort_array(F.transform("__words", lambda w, i: _packed(
         F.xxhash64(w, F.get("__words", i + 1)), i.cast("long")))))
-    df = df.withColumn("__least", F.slice(F.sort_array(F.transform("__kmers", lambda x, i: _packed(
-        F.xxhash64(F.shiftright(x, POSITION_BITS), _occurrence(F.col("__kmers"), x, i)), x))), 1, KEPT))
-
-    def tuple_hash(seed: Column) -> Column:
-        two = F.slice(F.sort_array(F.transform("__least", lambda x: _packed(
-            F.xxhash64(F.shiftright(x, POSITION_BITS), seed), x))), 1, 2)
+    df = df.withColumn("__ring", F.sort_array(F.transform("__kmers", lambda x, i: _packed(
+        F.xxhash64(F.shiftright(x, POSITION_BITS), _occurrence(F.col("__kmers"), x, i)), x))))
+    df = df.withColumn("__steps", F.filter(F.array(*[F.lit(1 << b) for b in range(POSITION_BITS, -1, -1)]),
+                                           lambda step: step <= F.size("__ring")))
+
+    def tuple_hash(order: Column) -> Column:
+        start = order * F.lit(2 ** 64 // FUNCTIONS)
+        before = F.aggregate("__steps", F.lit(0), lambda at, step: F.when(
+            F.get("__ring", at + step - 1) < start, at + step).otherwise(at))
+        two = F.flatten(F.transform(F.array(before), lambda i: F.array(*[
+            F.get("__ring", (i + further) % F.size("__ring")) for further in (0, 1)])))
         # Sorting by position first restores text order.
         in_order = F.sort_array(F.transform(two, lambda x: F.struct(
             x.bitwiseAND(F.lit(_LOW)).alias("at"), F.shiftright(x, POSITION_BITS).alias("h"))))
         return F.xxhash64(in_order["h"])
 
-    digits = F.transform(F.sequence(F.lit(1), F.lit(FUNCTIONS)), lambda seed: F.lpad(
-        F.hex(tuple_hash(seed).bitwiseAND(F.lit(0xFFFF))), 4, "0"))
-    # Naming the kept k-mers twice keeps the optimizer from computing them once per seed.
-    found = F.when(F.size("__least") > 0, F.lower(F.array_join(digits, ""))).otherwise(F.lit(""))
-    return df.withColumn(name, found).drop("__words", "__kmers", "__least")
+    digits = F.transform(F.sequence(F.lit(-FUNCTIONS // 2), F.lit(FUNCTIONS // 2 - 1)), lambda order: F.lpad(
+        F.hex(tuple_hash(order.cast("long")).bitwiseAND(F.lit(0xFFFF))), 4, "0"))
+    return df.withColumn(name, F.lower(F.array_join(digits, ""))).drop("__words", "__kmers", "__ring", "__steps")
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -5,10 +5,10 @@ and ``rate = target / size of the source`` says how often its documents appear:
 ``floor(rate)`` times, plus once more with probability ``rate - floor(rate)``,
 drawn from a seeded hash of the document, so reruns agree.
 
-Everything is native Spark: one scan with a map-side combined aggregate per
-source, windows over the table of sources only, and a join that adds three
-numbers to each document.  A source that holds a third of all rows is one row of
-that small table.
+Everything is native Spark.  Words are counted once, into a stored table with a few
+numbers a document; sources are summed from that with map-side combined
+aggregates.  What was decided per source is stored too, so Spark knows how small
+that table is and sends it to the documents instead of shuffling texts by source.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pantry.sources.workdir import new_output_dir
+
 #: Seeds tried per source; the one whose draws land nearest the target is used.
 SEEDS = 16
 
@@ -57,45 +59,66 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float,
         F.least("cap", F.col("shared_level") * F.col("weight"))).alias("target"))
 
 
-def _counted(df: DataFrame, keep: list[str], weights: list[float] = (3, 1, 2), share: float = 1.5,
-             max_rate: float = 2.0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Every row as struct ``row``, with ``size``, ``source_size``, ``target``, ``copies``."""
-    sized = df.select(F.struct(*keep).alias("row"), F.col(source).alias("of"),
-                      F.xxhash64(F.col(key), F.col(text), F.lit(17)).alias("draw"), size_in_words(F.col(text)).alias("size"))
-    small = sized.select("of", "draw", "size")
-    totals = small.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, share, max_rate).withColumn(
-        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, which tells Spark its size."""
+    path = new_output_dir(df.sparkSession, "mixing")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _sized(df: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text",
+           source: str = "source") -> DataFrame:
+    """Every row as struct ``row``, with its source, size and the number its draws are made from."""
+    return df.select(F.struct(*keep).alias("row"), F.col(source).alias("of"),
+                     F.xxhash64(F.col(key), F.col(text), F.lit(17)).alias("draw"),
+                     size_in_words(F.col(text)).alias("size"))
+
+
+def _drawn(seed: Column, part: Column) -> Column:
+    """True with probability ``part``."""
+    return F.shiftrightunsigned(F.xxhash64("draw", seed), 11) / F.lit(float(2 ** 53)) < part
+
+
+def _source_plan(sized: DataFrame, weights: list[float] = (3, 1, 2), share: float = 1.5,
+                 max_rate: float = 2.0) -> DataFrame:
+    """``source``, ``source_size``, ``target``, ``rate`` and ``seed`` of every source.
+
+    ``sized`` holds ``of``, ``draw`` and ``size`` of every document.
+    """
+    totals = sized.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("source_size"))
+    targets = _stored(source_targets(totals, weights, share, max_rate).withColumn(
+        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
     part = F.col("rate") - F.floor("rate")
+    chosen = [F.sum(F.when(_drawn(F.lit(s), part), F.col("size")).otherwise(0)).alias(f"s{s}") for s in range(SEEDS)]
+    trials = (sized.join(targets, F.col("of").eqNullSafe(F.col("source")))
+              .groupBy("source", "source_size", "target", "rate").agg(*chosen))
+    misses = [F.struct(F.abs(F.col(f"s{s}") - part * F.col("source_size")).alias("miss"), F.lit(s).alias("seed"))
+              for s in range(SEEDS)]
+    return _stored(trials.select("source", "source_size", "target", "rate",
+                                 F.array_min(F.array(*misses))["seed"].alias("seed")))
 
-    def drawn(seed) -> Column:
-        """True with probability ``part``."""
-        return F.shiftrightunsigned(F.xxhash64("draw", seed), 11) / F.lit(float(2 ** 53)) < part
 
-    same = F.col("of").eqNullSafe(F.col("source"))
-    trials = (small.join(targets.select("source", "rate"), same)
-              .groupBy("source").agg(F.first("rate").alias("rate"), F.sum("size").alias("all"),
-                                     *[F.sum(F.when(drawn(F.lit(s)), F.col("size")).otherwise(0)).alias(f"s{s}")
-                                       for s in range(SEEDS)]))
-    miss = lambda s: F.abs(F.col(f"s{s}") - part * F.col("all"))
-    best = F.array_min(F.array(*[F.struct(miss(s).alias("miss"), F.lit(s).alias("seed")) for s in range(SEEDS)]))
-    seeds = trials.select(F.col("source").alias("seed_of"), best["seed"].alias("seed"))
-    plan = targets.join(seeds, F.col("source").eqNullSafe(F.col("seed_of")))
-    copies = (F.floor("rate") + drawn(F.col("seed")).cast("int")).cast("int")
-    return sized.join(plan, same).select("row", "size", "source_size", "target", copies.alias("copies"))
+def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    copies = F.floor("rate") + _drawn(F.col("seed"), F.col("rate") - F.floor("rate")).cast("int")
+    return sized.join(plan, F.col("of").eqNullSafe(F.col("source"))).withColumn("copies", copies.cast("int"))
 
 
-def copy_counts(df: DataFrame, keep: list[str], **options) -> DataFrame:
+def copy_counts(df: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text", source: str = "source",
+                **options) -> DataFrame:
     """``keep`` columns of every row plus ``size``, ``source_size``, ``target``, ``copies``.
 
     A NULL source is a source of its own; an empty text has size 0 and is drawn
     like any other.  Texts under one key are drawn separately; exact repeats of a
-    key and text share one draw.
+    key and text share one draw.  ``options`` are those of :func:`source_targets`.
     """
-    return _counted(df, keep, **options).select("row.*", "size", "source_size", "target", "copies")
+    sized = _stored(_sized(df, keep, key, text, source))
+    return _with_copies(sized, _source_plan(sized, **options)).select(
+        "row.*", "size", "source_size", "target", "copies")
 
 
-def mix(df: DataFrame, **options) -> DataFrame:
+def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus: every row of ``df`` as often as its copies, same columns."""
-    times = F.sequence(F.lit(1), F.col("copies"))
-    return _counted(df, df.columns, **options).where("copies > 0").select("row", F.explode(times)).select("row.*")
+    sized = _sized(df, df.columns, key, text, source)
+    plan = _source_plan(_stored(sized.drop("row")), **options)
+    return _with_copies(sized, plan).where("copies > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

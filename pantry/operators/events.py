@@ -71,6 +71,14 @@ def day_session_grain(events: DataFrame) -> DataFrame:
             .withColumn("session_length", second_boundaries_between("first_at", "last_at")))
 
 
+def merge_day_session_grain(parts: DataFrame) -> DataFrame:
+    """:func:`day_session_grain` of all events, from that of separate sets of events."""
+    return (parts.groupBy("event_day", "session_id")
+            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+                 *[F.sum(c).alias(c) for c in ("searches", "views", "events")])
+            .withColumn("session_length", second_boundaries_between("first_at", "last_at")))
+
+
 def session_grain(events: DataFrame) -> DataFrame:
     """One row per session_id over all time (NULL session is one group)."""
     return (events.groupBy("session_id")

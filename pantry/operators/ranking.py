@@ -56,6 +56,12 @@ def most_frequent_per_group(df: DataFrame, keys, value: str, count_name: str = "
     keys = [keys] if isinstance(keys, str) else list(keys)
     counts = (df.groupBy(*keys, value).agg(F.count_if(F.col(value).isNotNull()).alias(count_name))
                 .where(F.col(count_name) > 0))
+    return most_counted_per_group(counts, keys, value, count_name)
+
+
+def most_counted_per_group(counts: DataFrame, keys, value: str, count_name: str = "count") -> DataFrame:
+    """Per key, the ``value`` with the largest count; ties go to the smallest value."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
     best = F.min(F.struct((-F.col(count_name)).alias("neg"), F.col(value).alias("v")))
     return (counts.groupBy(*keys).agg(best.alias("__best"))
                   .select(*keys, F.col("__best.v").alias(value),

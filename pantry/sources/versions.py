@@ -1,4 +1,5 @@
-"""Tables that are replaced as a whole, by writing a new version beside the old one.
+"""Tables that are replaced as a whole, by writing a new version beside the old one, and
+tables that grow by one folder for each batch of a stream.
 
 A version counts once Spark has marked its write as complete, so readers see the old
 rows or the new ones, also after a failed run.  Older versions stay where they are;
@@ -8,10 +9,12 @@ remove them by the retention rules of your storage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import _parse_datatype_string
 
-from pantry.sources.store import path_exists
+from pantry.sources.store import path_exists, write_by_day
 
 
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
@@ -37,3 +40,34 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no complete version of a table at {path}")
     return spark.read.parquet(versions[-1])
+
+
+class BatchTable:
+    """A table that grows by one folder for each batch, partitioned by ``event_day``.
+
+    A folder counts once its write is complete and is never changed afterwards: a batch
+    that runs again keeps what it has, or writes beside the unfinished folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def _folders(self) -> list[tuple[int, str]]:
+        """Number and folder of every complete batch."""
+        return [(int(folder.rsplit("batch=", 1)[1].split("-")[0]), folder)
+                for folder in complete_versions(self.spark, self.path)]
+
+    def read(self, wanted: Callable[[int], bool] = lambda batch: True) -> DataFrame:
+        """The rows of all batches, or of those whose number is ``wanted``."""
+        folders = [folder for batch, folder in self._folders() if wanted(batch)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        columns = _parse_datatype_string(self.schema).names
+        return (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+                .select(*columns))
+
+    def add(self, batch: int, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Write ``rows()`` as the rows of ``batch``, unless it has them; return them as stored."""
+        if batch not in dict(self._folders()):
+            write_by_day(rows(), f"{self.path}/batch={batch:08d}-{uuid.uuid4().hex}", "append")
+        return self.read(lambda number: number == batch)

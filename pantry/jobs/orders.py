@@ -63,3 +63,9 @@ def urgent_orders_by_segment(spark: SparkSession, data_dir: str, **options) -> D
     """Volume of one priority's orders per market segment (NULL is a segment)."""
     t = Tables(spark, data_dir)
     return plan.urgent_orders_by_segment(t.customer, t.orders, **options)
+
+
+def suppliers_holding_up_urgent_orders(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Suppliers that ship last in orders of one priority, how often and for how many days."""
+    t = Tables(spark, data_dir)
+    return plan.suppliers_holding_up_orders(t.orders, t.lineitem, t.supplier, **options)

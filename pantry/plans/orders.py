@@ -25,7 +25,7 @@ Plan notes (see ``explain``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.operators.ranking import top_k, top_n_per_group
@@ -161,6 +161,32 @@ def urgent_orders_by_segment(customer: DataFrame, orders: DataFrame,
         F.to_date(F.max("o_orderdate")).alias("last_order_date"))
 
 
+def suppliers_holding_up_orders(orders: DataFrame, lineitem: DataFrame, supplier: DataFrame,
+                                priority: str = DEFAULT_PRIORITY) -> DataFrame:
+    """Per supplier: orders of one priority it ships for, how many it holds up, and for how many days.
+
+    A supplier finishes an order on the date of its last shipment for it.  It holds the
+    order up if all other suppliers of the order finish earlier; the delay counts from the
+    latest of them.  Suppliers missing from ``supplier`` count among the others.
+
+    Lines are reduced to one row per order and supplier on the shuffle of the join to the
+    orders, and the window over an order needs no other.
+    """
+    wanted = orders.where(F.col("o_orderpriority") == priority).select("o_orderkey")
+    lines = lineitem.where(F.col("l_suppkey").isNotNull() & F.col("l_shipdate").isNotNull())
+    finished = (lines.join(wanted, lines["l_orderkey"] == wanted["o_orderkey"], "left_semi")
+                .groupBy("l_orderkey", "l_suppkey").agg(F.to_date(F.max("l_shipdate")).alias("day")))
+    last_first = Window.partitionBy("l_orderkey").orderBy(F.col("day").desc(), "l_suppkey")
+    # Only the last to finish can be late: days behind the one before it, 0 if they finish together.
+    late = F.when(F.row_number().over(last_first) == 1, F.datediff("day", F.lead("day").over(last_first)))
+    figures = (finished.withColumn("late", F.coalesce(late, F.lit(0)))
+               .groupBy("l_suppkey").agg(F.count("*").alias("urgent_orders"),
+                                         F.count_if(F.col("late") > 0).alias("orders_held_up"),
+                                         F.sum("late").alias("days_held_up")))
+    return (supplier.join(figures, supplier["s_suppkey"] == figures["l_suppkey"])
+            .select("s_suppkey", "s_name", "urgent_orders", "orders_held_up", "days_held_up"))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) stating what each report returns; tests compare the
 # Spark plans with it over the same tables.
@@ -277,3 +303,22 @@ SELECT CAST(o_orderkey AS BIGINT) AS o_orderkey, CAST(o_custkey AS BIGINT) AS o_
        o_totalprice, o_orderdate, o_orderpriority
 FROM orders
 """
+
+SUPPLIERS_HOLDING_UP_ORDERS_SQL = """
+WITH finished AS (
+  SELECT l_orderkey, l_suppkey, max(CAST(l_shipdate AS DATE)) AS day
+  FROM lineitem
+  WHERE l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL
+    AND l_orderkey IN (SELECT o_orderkey FROM orders WHERE o_orderpriority = '1-URGENT')
+  GROUP BY l_orderkey, l_suppkey
+), compared AS (
+  SELECT f.l_orderkey, f.l_suppkey, f.day - max(other.day) AS ahead
+  FROM finished f LEFT JOIN finished other
+    ON f.l_orderkey = other.l_orderkey AND f.l_suppkey <> other.l_suppkey
+  GROUP BY f.l_orderkey, f.l_suppkey, f.day
+)
+SELECT s_suppkey, s_name, count(*) AS urgent_orders, count(*) FILTER (ahead > 0) AS orders_held_up,
+       CAST(coalesce(sum(ahead) FILTER (ahead > 0), 0) AS BIGINT) AS days_held_up
+FROM compared JOIN (SELECT row_number() OVER () AS stored, * FROM supplier) ON l_suppkey = s_suppkey
+GROUP BY stored, s_suppkey, s_name
+"""

@@ -13,6 +13,7 @@ CASES = [
     (jobs.urgent_order_report, plan.URGENT_ORDER_REPORT_SQL, True),
     (jobs.urgent_order_report_full, plan.URGENT_ORDER_REPORT_FULL_SQL, True),
     (jobs.urgent_orders_by_segment, plan.URGENT_ORDERS_BY_SEGMENT_SQL, False),
+    (jobs.suppliers_holding_up_urgent_orders, plan.SUPPLIERS_HOLDING_UP_ORDERS_SQL, False),
 ]
 
 
@@ -84,3 +85,21 @@ def test_ties_and_null_prices(spark):
     latest = {r.customer_key: r.last_order_date for r in
               plan.last_order_date(plan.urgent_orders_of_segment(customer, orders)).collect()}
     assert latest == {1: dt.date(2020, 1, 1), 2: dt.date(2020, 1, 1)}
+
+
+def test_held_up_orders_on_odd_rows(spark, data_root):
+    check_against_sql(jobs.suppliers_holding_up_urgent_orders(spark, f"{data_root}/odd"),
+                      plan.SUPPLIERS_HOLDING_UP_ORDERS_SQL, f"{data_root}/odd")
+
+
+def test_only_a_single_last_supplier_holds_up(spark):
+    # Made up: order 1 waits two days for supplier 2, order 2's suppliers finish together, order 3 has one.
+    import datetime as dt
+    day = lambda d, hour=0: dt.datetime(2024, 5, d, hour)
+    orders = spark.createDataFrame([(k, "1-URGENT") for k in (1, 2, 3)] + [(4, "5-LOW")], "o_orderkey long, o_orderpriority string")
+    lines = spark.createDataFrame([
+        (1, 1, day(1)), (1, 2, day(5)), (1, 2, day(2)), (1, 9, day(3)), (2, 1, day(4, 1)), (2, 2, day(4, 9)),
+        (3, 1, day(7)), (4, 1, day(9)), (4, 2, day(1)), (1, 3, None)], "l_orderkey long, l_suppkey long, l_shipdate timestamp_ntz")
+    suppliers = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "s_suppkey long, s_name string")
+    found = plan.suppliers_holding_up_orders(orders, lines, suppliers).collect()
+    assert sorted(map(tuple, found)) == [(1, "A", 3, 0, 0), (2, "B", 2, 1, 2)]

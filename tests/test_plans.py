@@ -3,6 +3,7 @@
 import pytest
 
 from pantry.jobs import activity, approx, orders, places, preferences
+from pantry.plans import ingest, search
 from pantry.plans import places as places_plan
 from pantry.sources.tables import Tables
 
@@ -63,6 +64,13 @@ def test_log_is_parsed_once(spark, small_dir, job):
     assert plan.count("from_json(") == 1
 
 
+@pytest.mark.parametrize("read", [ingest.quarantined_events, ingest.clean_events, search.searched_terms],
+                         ids=lambda read: read.__name__)
+def test_filters_on_payload_fields_do_not_parse_again(spark, small_dir, read):
+    plan = read(Tables(spark, small_dir).website_activity)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 @pytest.mark.parametrize("job", [orders.urgent_order_report, orders.urgent_order_report_full],
                          ids=lambda job: job.__name__)
 def test_line_items_are_pruned_by_a_bloom_filter(spark, small_dir, job):

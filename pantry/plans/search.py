@@ -12,6 +12,10 @@ from pantry.sources.workdir import shared_dir
 RESULTS = 10
 #: How soon further occurrences of a word stop counting, and how much long recipes are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: Matches of a word of a search with a recipe that one task adds up.
+MATCHES_PER_TASK = 500_000
+#: Words of all searches that are sent to every task; more are joined by word.
+SENT_WORDS = 1_000_000
 
 
 def words(text: str | Column) -> Column:
@@ -52,10 +56,19 @@ def search_recipes(activity: DataFrame, recipes: DataFrame, results: int = RESUL
     Terms with the same words share one search.  Terms that match nothing are absent.
     """
     shared_dir(activity.sparkSession)
-    # Kept, as both joins below need the terms and the log should be read once.
+    # Kept, as the joins below need the terms and the log should be read once.
     terms = searched_terms(activity).withColumn("asked", F.array_sort(F.array_distinct(words("term")))).checkpoint()
-    scores = (terms.select("asked").distinct().withColumn("word", F.explode("asked"))
-              .join(postings(recipes), "word").groupBy("asked", "recipe_id")
+    asked = terms.select("asked").distinct().withColumn("word", F.explode("asked"))
+    held = postings(recipes).checkpoint()
+    # A few common words match most of the catalogue, so tasks are sized by their matches, not by
+    # what they read.  All words of a recipe are in one task, which keeps its best recipes only.
+    size = (asked.groupBy("word").agg(F.count("*").alias("searches"))
+            .join(held.groupBy("word").agg(F.count("*").alias("held")), "word", "left")
+            .agg(F.sum("searches").alias("words"), F.sum(F.col("searches") * F.col("held")).alias("matches")).first())
+    tasks = max(activity.sparkSession.sparkContext.defaultParallelism, -(-(size.matches or 0) // MATCHES_PER_TASK))
+    if (size.words or 0) <= SENT_WORDS:
+        asked = F.broadcast(asked)
+    scores = (held.repartition(tasks, "recipe_id").join(asked, "word").groupBy("asked", "recipe_id")
               .agg(F.round(F.sum("weight"), 6).alias("score")).where("score > 0"))
     best = top_n_per_group(scores, "asked", [F.desc("score"), F.col("recipe_id")], results, "rank")
     return (terms.join(best, "asked").join(recipes.select("recipe_id", "recipe_name"), "recipe_id")

@@ -1,5 +1,7 @@
 """Physical-plan checks: the properties the reports rely on at scale."""
 
+import re
+
 import pytest
 
 from pantry.jobs import activity, approx, orders, places, preferences
@@ -84,3 +86,13 @@ def test_line_items_are_pruned_by_a_bloom_filter(spark, small_dir, job):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_search_tasks_follow_the_number_of_matches(spark, small_dir, monkeypatch):
+    t = Tables(spark, small_dir)
+    before = {tuple(r) for r in search.search_recipes(t.website_activity, t.recipe).collect()}
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 20)
+    found = search.search_recipes(t.website_activity, t.recipe)
+    dealt = re.findall(r"hashpartitioning\(recipe_id#\d+L, (\d+)\), REPARTITION_BY_NUM", _plan(found))
+    assert dealt and all(int(tasks) > 8 for tasks in dealt)
+    assert {tuple(r) for r in found.collect()} == before

@@ -96,3 +96,10 @@ def test_search_tasks_follow_the_number_of_matches(spark, small_dir, monkeypatch
     dealt = re.findall(r"hashpartitioning\(recipe_id#\d+L, (\d+)\), REPARTITION_BY_NUM", _plan(found))
     assert dealt and all(int(tasks) > 8 for tasks in dealt)
     assert {tuple(r) for r in found.collect()} == before
+
+
+def test_repeats_are_removed_where_the_visit_is(spark, small_dir):
+    plan = _plan(activity.daily_session_report(spark, small_dir))
+    shuffled = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any(re.fullmatch(r"session_id#\d+, __hour#\d+, \d+", keys) for keys in shuffled)
+    assert not any("event_id" in keys for keys in shuffled)
